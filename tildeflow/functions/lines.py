@@ -32,14 +32,17 @@ def split_fields(line: Column) -> Column:
     """Fields of a '~'-delimited line, quotes respected, each field unquoted.
 
     A field that starts with '"' runs to its closing quote and may hold '~';
-    '""' inside it is one quote.  An empty line has one empty field.
+    '""' inside it is one quote.  An empty line has one empty field.  Lines
+    without any quote take a plain split, which avoids the regular
+    expression and the per-field unquoting.
     """
     raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
     raw = F.when(line == "", F.array(F.lit(""))).otherwise(raw)
-    return F.transform(
+    quoted = F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, "~", -1))

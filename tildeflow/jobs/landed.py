@@ -180,9 +180,16 @@ def encoding_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Delimited parsing.
 
 
-def _parsed_lines(spark: SparkSession, data_dir: str, keep=("file_id", "release_id", "role", "status_hint", "path")):
-    files = delimited.with_header(folder_role_files(spark, data_dir))
-    return delimited.data_lines(files, list(keep))
+def _parsed_lines(
+    spark: SparkSession,
+    data_dir: str,
+    keep=("file_id", "release_id", "role", "status_hint", "path"),
+    role: str | None = None,
+) -> DataFrame:
+    files = folder_role_files(spark, data_dir)
+    if role is not None:
+        files = files.filter(F.col("role") == role)
+    return delimited.data_lines(delimited.with_header(files), list(keep), spread_keys=["file_id"])
 
 
 def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +226,7 @@ def ragged_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bound(spark: SparkSession, data_dir: str, role: str, names) -> DataFrame:
-    lines = _parsed_lines(spark, data_dir).filter(F.col("role") == role)
+    lines = _parsed_lines(spark, data_dir, role=role)
     has_type = F.array_contains("header_names", "type").alias("has_type")
     keep = ["release_id", "file_id", "line_number", "status_hint"]
     return delimited.bind_fields(lines.withColumn("has_type", has_type), names, keep + ["has_type"])

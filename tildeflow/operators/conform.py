@@ -119,9 +119,22 @@ def has_product_key() -> Column:
     return F.col("source_id").isNotNull() & (F.col("source_id") != "")
 
 
+def _present(c: str) -> Column:
+    # clean_field(c) is not null exactly when the raw text is neither null nor empty.
+    return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
+
+
 def conform_products(raw: DataFrame, lineage: Sequence[str], status: Column) -> DataFrame:
-    """Typed product records; rows without application, product or status are dropped."""
-    return conform_products_all(raw, lineage, status).filter(has_product_key())
+    """Typed product records; rows without application, product or status are dropped.
+
+    The key test is stated on the raw fields, where it is cheap: a present
+    application number pads to at least six characters, so the joined key is
+    non-null and non-empty exactly when application, product and status are
+    all present.  A filter on the conformed key would be pushed below any
+    earlier exchange and evaluate the whole conform twice.
+    """
+    kept = raw.filter(_present("appl_no") & _present("product_no") & status.isNotNull())
+    return conform_products_all(kept, lineage, status)
 
 
 def conform_patents_all(raw: DataFrame, lineage: Sequence[str]) -> DataFrame:
@@ -145,7 +158,7 @@ def has_patent_key() -> Column:
 
 def conform_patents(raw: DataFrame, lineage: Sequence[str]) -> DataFrame:
     """Typed patent records; rows without application or patent number are dropped."""
-    return conform_patents_all(raw, lineage).filter(has_patent_key())
+    return conform_patents_all(raw.filter(_present("appl_no") & _present("patent_no")), lineage)
 
 
 def conform_exclusivity_all(raw: DataFrame, lineage: Sequence[str]) -> DataFrame:
@@ -164,7 +177,7 @@ def has_exclusivity_key() -> Column:
 
 def conform_exclusivity(raw: DataFrame, lineage: Sequence[str]) -> DataFrame:
     """Typed exclusivity records; rows without application number or code are dropped."""
-    return conform_exclusivity_all(raw, lineage).filter(has_exclusivity_key())
+    return conform_exclusivity_all(raw.filter(_present("appl_no") & _present("exclusivity_code")), lineage)
 
 
 # Extract tables (one row per data line, fields already named).
