@@ -6,7 +6,9 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_connection
 from tildeflow.jobs import conformed as J
+from tildeflow.jobs import history as HJ
 from tildeflow.jobs import reference_sql as R
+from tildeflow.jobs import reports as RJ
 
 CASES = [
     (J.silver_products, R.SILVER_PRODUCTS_SQL),
@@ -23,6 +25,24 @@ CASES = [
     (J.gold_with_discontinued, R.GOLD_WITH_DISCONTINUED_SQL),
     (J.join_patents, R.JOIN_PATENTS_SQL),
     (J.gold_violations, R.GOLD_VIOLATIONS_SQL),
+    (RJ.protection_end_dates, R.PROTECTION_END_DATES_SQL),
+    (RJ.patent_expiry_calendar, R.PATENT_EXPIRY_CALENDAR_SQL),
+    (RJ.unprotected_products, R.UNPROTECTED_PRODUCTS_SQL),
+    (RJ.orphan_patents, R.ORPHAN_PATENTS_SQL),
+    (RJ.orphan_exclusivities, R.ORPHAN_EXCLUSIVITIES_SQL),
+    (RJ.applicant_portfolio, R.APPLICANT_PORTFOLIO_SQL),
+    (RJ.ingredient_coverage, R.INGREDIENT_COVERAGE_SQL),
+    (RJ.gold_fanout_top, R.GOLD_FANOUT_TOP_SQL),
+    (RJ.duplicate_listing_rows, R.DUPLICATE_LISTING_ROWS_SQL),
+    (RJ.declared_key_conflicts, R.DECLARED_KEY_CONFLICTS_SQL),
+    (RJ.late_extract_rows, R.LATE_EXTRACT_ROWS_SQL),
+    (RJ.search_products, R.SEARCH_PRODUCTS_SQL),
+    (RJ.delisted_patents, R.DELISTED_PATENTS_SQL),
+    (RJ.latest_gold_per_registry, R.LATEST_GOLD_PER_REGISTRY_SQL),
+    (HJ.release_product_diff, R.RELEASE_PRODUCT_DIFF_SQL),
+    (HJ.product_uuid_lineage, R.PRODUCT_UUID_LINEAGE_SQL),
+    (HJ.product_history_upsert, R.PRODUCT_HISTORY_UPSERT_SQL),
+    (HJ.patent_history_upsert, R.PATENT_HISTORY_UPSERT_SQL),
 ]
 
 

@@ -201,3 +201,190 @@ SELECT * FROM (
   SELECT release_id, source_id, patent_number, exclusivity_code,
     {_violations(_PRODUCT_REQ[:8] + ['source_id', 'product_uuid', 'search_vector_text'])} AS violations
   FROM gold) WHERE violations <> ''"""
+
+_ACTIVE_GOLD = _GOLD.format(products="(SELECT * FROM products WHERE marketing_status <> 'DISCN')")
+
+PROTECTION_END_DATES_SQL = f"""{_CONFORMED},
+gold AS ({_ACTIVE_GOLD})
+SELECT release_id, source_id, any_value(application_number) AS application_number,
+  any_value(product_number) AS product_number, max(patent_expiry_date) AS last_patent_expiry,
+  max(exclusivity_end_date) AS last_exclusivity_end,
+  CASE WHEN max(patent_expiry_date) IS NULL THEN max(exclusivity_end_date)
+       WHEN max(exclusivity_end_date) IS NULL THEN max(patent_expiry_date)
+       ELSE greatest(max(patent_expiry_date), max(exclusivity_end_date)) END AS protection_end
+FROM gold GROUP BY release_id, source_id"""
+
+PATENT_EXPIRY_CALENDAR_SQL = f"""{_CONFORMED}
+SELECT release_id, date_trunc('month', patent_expiry_date)::DATE AS expiry_month, count(*) AS patent_rows,
+  count(DISTINCT patent_number) AS distinct_patents,
+  count(DISTINCT [application_number, product_number]) FILTER (WHERE product_number IS NOT NULL)
+    AS distinct_products
+FROM patents WHERE patent_expiry_date IS NOT NULL GROUP BY ALL"""
+
+UNPROTECTED_PRODUCTS_SQL = f"""{_CONFORMED},
+gold AS ({_ACTIVE_GOLD})
+SELECT release_id, source_id, product_uuid, trade_name, ingredient FROM gold
+WHERE patent_number IS NULL AND exclusivity_code IS NULL"""
+
+_ORPHANS = """{_CONFORMED}
+SELECT x.release_id, x.source_file, x.line_no, x.application_number, x.product_number, x.{col}
+FROM {table} x WHERE NOT EXISTS (
+  SELECT 1 FROM products p WHERE p.release_id = x.release_id AND p.application_number = x.application_number
+    AND p.product_number = x.product_number)"""
+
+ORPHAN_PATENTS_SQL = _ORPHANS.format(_CONFORMED=_CONFORMED, table="patents", col="patent_number")
+
+ORPHAN_EXCLUSIVITIES_SQL = _ORPHANS.format(_CONFORMED=_CONFORMED, table="exclusivity", col="exclusivity_code")
+
+APPLICANT_PORTFOLIO_SQL = f"""{_CONFORMED},
+patented AS (SELECT DISTINCT release_id, application_number, product_number, 1 AS has FROM patents)
+SELECT p.release_id, p.applicant_short, count(*) AS product_rows,
+  count(DISTINCT [p.application_number, p.product_number]) AS products,
+  count(DISTINCT [p.application_number, p.product_number]) FILTER (WHERE p.marketing_status <> 'DISCN') AS marketed,
+  count(DISTINCT [p.application_number, p.product_number]) FILTER (WHERE k.has = 1) AS patented
+FROM products p LEFT JOIN patented k ON k.release_id = p.release_id
+  AND k.application_number = p.application_number AND k.product_number = p.product_number
+GROUP BY p.release_id, p.applicant_short"""
+
+INGREDIENT_COVERAGE_SQL = f"""{_CONFORMED},
+ip AS (SELECT release_id, upper(ingredient) AS ingredient_key, application_number, product_number, applicant_short
+       FROM products WHERE ingredient IS NOT NULL),
+counts AS (SELECT release_id, ingredient_key, count(DISTINCT [application_number, product_number]) AS products,
+           count(DISTINCT applicant_short) AS applicants FROM ip GROUP BY ALL),
+pats AS (SELECT k.release_id, k.ingredient_key, count(DISTINCT t.patent_number) AS patents
+         FROM (SELECT DISTINCT release_id, ingredient_key, application_number, product_number FROM ip) k
+         JOIN patents t ON t.release_id = k.release_id AND t.application_number = k.application_number
+           AND t.product_number = k.product_number GROUP BY ALL)
+SELECT c.release_id, c.ingredient_key, c.products, c.applicants, coalesce(p.patents, 0) AS patents
+FROM counts c LEFT JOIN pats p ON p.release_id = c.release_id AND p.ingredient_key = c.ingredient_key"""
+
+GOLD_FANOUT_TOP_SQL = f"""{_CONFORMED},
+gold AS ({_ACTIVE_GOLD}),
+counted AS (SELECT release_id, source_id, count(*) AS gold_rows FROM gold GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY release_id ORDER BY gold_rows DESC, source_id) AS rank
+           FROM counted)
+SELECT release_id, rank::INTEGER AS rank, source_id, gold_rows FROM ranked WHERE rank <= 10"""
+
+_LISTING = (
+    "ingredient, df_route, trade_name, applicant, strength, appl_type, appl_no, product_no, te_code, "
+    "approval_date, rld, type, applicant_full_name"
+)
+
+DUPLICATE_LISTING_ROWS_SQL = f"""
+SELECT release_id, source_file, min(line_no) AS first_line_no, appl_no, product_no,
+  count(DISTINCT line_no) AS copies
+FROM product_entries GROUP BY release_id, source_file, {_LISTING}
+HAVING count(DISTINCT line_no) >= 2"""
+
+
+def _conflicts(table: str, name: str, key: list[str]) -> str:
+    text = " || '|' || ".join(f"coalesce({k}, '')" for k in key)
+    return (
+        f"SELECT '{name}' AS table_name, release_id, {text} AS key_text, count(*) AS rows FROM {table} "
+        f"GROUP BY release_id, {', '.join(key)} HAVING count(*) >= 2"
+    )
+
+
+DECLARED_KEY_CONFLICTS_SQL = f"""{_CONFORMED}
+{_conflicts('products', 'products', ['product_uuid'])}
+UNION ALL {_conflicts('patents', 'patents', ['application_number', 'product_number', 'patent_number'])}
+UNION ALL {_conflicts('exclusivity', 'exclusivity', ['application_number', 'product_number', 'exclusivity_code'])}"""
+
+_NEXT = """nexts AS (
+  SELECT release_id, lead(release_id) OVER w AS next_release_id, lead(landed_at) OVER w AS next_landed_at
+  FROM releases WINDOW w AS (PARTITION BY registry ORDER BY published_at, release_id))"""
+
+LATE_EXTRACT_ROWS_SQL = f"""WITH {_NEXT}
+SELECT * FROM (
+  SELECT 'product_entries' AS table_name, e.release_id, e.source_file, e.line_no, e.extracted_at, n.next_release_id
+  FROM product_entries e JOIN nexts n USING (release_id) WHERE e.extracted_at > n.next_landed_at
+  UNION ALL
+  SELECT 'patent_entries', e.release_id, e.source_file, e.line_no, e.extracted_at, n.next_release_id
+  FROM patent_entries e JOIN nexts n USING (release_id) WHERE e.extracted_at > n.next_landed_at
+  UNION ALL
+  SELECT 'exclusivity_entries', e.release_id, e.source_file, e.line_no, e.extracted_at, n.next_release_id
+  FROM exclusivity_entries e JOIN nexts n USING (release_id) WHERE e.extracted_at > n.next_landed_at)"""
+
+SEARCH_PRODUCTS_SQL = f"""{_CONFORMED}
+SELECT DISTINCT release_id, source_id, product_uuid, trade_name || ' ' || ingredient AS search_vector_text
+FROM products WHERE trade_name IS NOT NULL AND ingredient IS NOT NULL
+  AND contains(lower(trade_name || ' ' || ingredient), 'pril')"""
+
+DELISTED_PATENTS_SQL = f"""{_CONFORMED}
+SELECT DISTINCT t.release_id, t.application_number, t.product_number, t.patent_number,
+  EXISTS (SELECT 1 FROM products p WHERE p.release_id = t.release_id
+          AND p.application_number = t.application_number AND p.product_number = t.product_number) AS product_listed
+FROM patents t WHERE t.is_delisted"""
+
+LATEST_GOLD_PER_REGISTRY_SQL = f"""{_CONFORMED},
+gold AS ({_ACTIVE_GOLD}),
+latest AS (SELECT registry, release_id FROM (
+  SELECT registry, release_id, row_number() OVER (PARTITION BY registry ORDER BY published_at DESC, release_id DESC) AS r
+  FROM releases WHERE delivery = 'extract') WHERE r = 1)
+SELECT l.registry, g.* FROM gold g JOIN latest l USING (release_id)"""
+
+_PAIRS = """rel AS (
+  SELECT registry, release_id,
+    lag(release_id) OVER (PARTITION BY registry ORDER BY published_at, release_id) AS previous_release_id
+  FROM releases WHERE delivery = 'extract'),
+pairs AS (SELECT * FROM rel WHERE previous_release_id IS NOT NULL)"""
+
+RELEASE_PRODUCT_DIFF_SQL = f"""{_CONFORMED}, {_PAIRS},
+st AS (SELECT release_id, application_number, product_number,
+         list_sort(list_distinct(list(marketing_status))) AS s FROM products GROUP BY ALL),
+cur AS (SELECT p.registry, p.release_id, p.previous_release_id, st.application_number, st.product_number, st.s
+        FROM pairs p JOIN st ON st.release_id = p.release_id),
+prv AS (SELECT p.registry, p.release_id, p.previous_release_id, st.application_number, st.product_number, st.s
+        FROM pairs p JOIN st ON st.release_id = p.previous_release_id)
+SELECT coalesce(c.registry, v.registry) AS registry, coalesce(c.release_id, v.release_id) AS release_id,
+  coalesce(c.previous_release_id, v.previous_release_id) AS previous_release_id,
+  coalesce(c.application_number, v.application_number) AS application_number,
+  coalesce(c.product_number, v.product_number) AS product_number,
+  CASE WHEN v.s IS NULL THEN 'added' WHEN c.s IS NULL THEN 'removed' ELSE 'status_changed' END AS change
+FROM cur c FULL JOIN prv v ON c.release_id = v.release_id AND c.application_number = v.application_number
+  AND c.product_number = v.product_number
+WHERE v.s IS NULL OR c.s IS NULL OR c.s <> v.s"""
+
+PRODUCT_UUID_LINEAGE_SQL = f"""{_CONFORMED}, {_PAIRS},
+ids AS (SELECT DISTINCT release_id, application_number, product_number, product_uuid, marketing_status FROM products),
+cur AS (SELECT p.registry, p.release_id, p.previous_release_id, i.* EXCLUDE (release_id)
+        FROM pairs p JOIN ids i ON i.release_id = p.release_id),
+prv AS (SELECT p.registry, p.release_id, p.previous_release_id, i.* EXCLUDE (release_id)
+        FROM pairs p JOIN ids i ON i.release_id = p.previous_release_id),
+new_only AS (SELECT * FROM cur c WHERE NOT EXISTS (SELECT 1 FROM prv v WHERE v.release_id = c.release_id
+  AND v.application_number = c.application_number AND v.product_number = c.product_number
+  AND v.product_uuid = c.product_uuid)),
+old_only AS (SELECT * FROM prv v WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE v.release_id = c.release_id
+  AND v.application_number = c.application_number AND v.product_number = c.product_number
+  AND v.product_uuid = c.product_uuid))
+SELECT o.registry, o.release_id, o.previous_release_id, o.application_number, o.product_number,
+  o.product_uuid AS old_uuid, o.marketing_status AS old_status, n.product_uuid AS new_uuid,
+  n.marketing_status AS new_status
+FROM old_only o JOIN new_only n ON o.release_id = n.release_id AND o.application_number = n.application_number
+  AND o.product_number = n.product_number"""
+
+PRODUCT_HISTORY_UPSERT_SQL = f"""{_CONFORMED},
+rel AS (SELECT registry, release_id, published_at FROM releases WHERE delivery = 'extract'),
+latest AS (SELECT registry, arg_max(release_id, {{'p': published_at, 'r': release_id}}) AS latest_id
+           FROM rel GROUP BY registry),
+seen AS (SELECT DISTINCT r.registry, p.product_uuid, p.source_id, r.release_id, r.published_at
+         FROM products p JOIN rel r USING (release_id))
+SELECT s.registry, s.product_uuid, any_value(s.source_id) AS source_id,
+  arg_min(s.release_id, {{'p': s.published_at, 'r': s.release_id}}) AS first_release_id,
+  arg_max(s.release_id, {{'p': s.published_at, 'r': s.release_id}}) AS last_release_id,
+  count(DISTINCT s.release_id) AS release_count,
+  arg_max(s.release_id, {{'p': s.published_at, 'r': s.release_id}}) = any_value(l.latest_id) AS is_current
+FROM seen s JOIN latest l USING (registry) GROUP BY s.registry, s.product_uuid"""
+
+PATENT_HISTORY_UPSERT_SQL = f"""{_CONFORMED},
+rel AS (SELECT registry, release_id, published_at FROM releases WHERE delivery = 'extract'),
+per_release AS (
+  SELECT r.registry, t.application_number, t.product_number, t.patent_number, r.release_id, r.published_at,
+    max(t.patent_expiry_date) AS expiry
+  FROM patents t JOIN rel r USING (release_id) WHERE t.product_number IS NOT NULL GROUP BY ALL)
+SELECT registry, application_number, product_number, patent_number,
+  arg_min(release_id, {{'p': published_at, 'r': release_id}}) AS first_release_id,
+  arg_max(release_id, {{'p': published_at, 'r': release_id}}) AS last_release_id,
+  count(DISTINCT release_id) AS release_count,
+  arg_max_null(expiry, {{'p': published_at, 'r': release_id}}) AS last_expiry_date
+FROM per_release GROUP BY registry, application_number, product_number, patent_number"""
