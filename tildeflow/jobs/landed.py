@@ -225,39 +225,29 @@ def ragged_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.ragged(_parsed_lines(spark, data_dir, ("file_id", "release_id")), ["file_id", "release_id"])
 
 
-def _bound(spark: SparkSession, data_dir: str, role: str, names) -> DataFrame:
-    lines = _parsed_lines(spark, data_dir, role=role)
-    has_type = F.array_contains("header_names", "type").alias("has_type")
-    keep = ["release_id", "file_id", "line_number", "status_hint"]
-    return delimited.bind_fields(lines.withColumn("has_type", has_type), names, keep + ["has_type"])
+def _conformed_files(spark: SparkSession, data_dir: str) -> conform.ConformedFiles:
+    return conform.conform_role_files(folder_role_files(spark, data_dir), ["file_id"])
 
 
 def silver_products_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed product records of every landed product file, bound by header name."""
-    raw = _bound(spark, data_dir, landed.PRODUCTS, conform.PRODUCT_FIELDS)
-    status = F.when(F.col("has_type"), conform.clean_field("type")).otherwise(F.col("status_hint"))
-    return conform.conform_products(raw, conform.FILE_LINEAGE, status)
+    return _conformed_files(spark, data_dir).products
 
 
 def silver_patents_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed patent records of every landed patent file."""
-    raw = _bound(spark, data_dir, landed.PATENT, conform.PATENT_FIELDS)
-    return conform.conform_patents(raw, conform.FILE_LINEAGE)
+    return _conformed_files(spark, data_dir).patents
 
 
 def silver_exclusivity_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed exclusivity records of every landed exclusivity file."""
-    raw = _bound(spark, data_dir, landed.EXCLUSIVITY, conform.EXCLUSIVITY_FIELDS)
-    return conform.conform_exclusivity(raw, conform.FILE_LINEAGE)
+    return _conformed_files(spark, data_dir).exclusivity
 
 
 def gold_view_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched view of releases landed as loose files."""
-    return enrich.enrich(
-        silver_products_from_files(spark, data_dir),
-        silver_patents_from_files(spark, data_dir),
-        silver_exclusivity_from_files(spark, data_dir),
-    )
+    c = _conformed_files(spark, data_dir)
+    return enrich.enrich(c.products, c.patents, c.exclusivity)
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,10 +258,11 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("raw_lines"))
     )
+    c = _conformed_files(spark, data_dir)
     conformed = (
-        silver_products_from_files(spark, data_dir).select("file_id")
-        .unionByName(silver_patents_from_files(spark, data_dir).select("file_id"))
-        .unionByName(silver_exclusivity_from_files(spark, data_dir).select("file_id"))
+        c.products.select("file_id")
+        .unionByName(c.patents.select("file_id"))
+        .unionByName(c.exclusivity.select("file_id"))
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("conformed"))
     )

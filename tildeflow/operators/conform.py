@@ -11,6 +11,7 @@ conform is a single narrow projection and filter with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tildeflow.functions.dates import parse_listing_date
 from tildeflow.functions.identity import product_uuid, source_id
 from tildeflow.functions.text import clean_field, pad_key, status_hint, y_flag, yes_flag
+from tildeflow.sources import delimited
 
 # Source fields of each raw listing, lower-case.
 PRODUCT_FIELDS = (
@@ -225,3 +227,41 @@ def exclusivity_key_rejects(entries: DataFrame) -> DataFrame:
 def active_products(products: DataFrame) -> DataFrame:
     """Products whose status is not exactly 'DISCN' (case-sensitive); a null status goes."""
     return products.filter(F.col("marketing_status") != F.lit("DISCN"))
+
+
+# Delimited role files (one row per file, bytes in ``content``).
+
+
+@dataclass(frozen=True)
+class ConformedFiles:
+    """Conformed products, patents and exclusivities parsed from role files."""
+
+    products: DataFrame
+    patents: DataFrame
+    exclusivity: DataFrame
+
+
+def conform_role_files(role_files: DataFrame, ids: Sequence[str]) -> ConformedFiles:
+    """Parse and conform role files, each bound to its own header.
+
+    ``role_files`` has release_id, role, status_hint, content and the ``ids``
+    columns naming a file; lineage of the output is (release_id, *ids,
+    line_number).  Product status is the cleaned type when the file's header
+    has a type column, else the file's status hint.
+    """
+    lineage = ("release_id", *ids, "line_number")
+
+    def bound(role: str, names: Sequence[str]) -> DataFrame:
+        files = role_files.filter(F.col("role") == role)
+        lines = delimited.data_lines(
+            delimited.with_header(files), ["release_id", *ids, "status_hint"], spread_keys=list(ids)
+        )
+        lines = lines.withColumn("has_type", F.array_contains("header_names", "type"))
+        return delimited.bind_fields(lines, names, [*lineage, "status_hint", "has_type"])
+
+    status = F.when(F.col("has_type"), clean_field("type")).otherwise(F.col("status_hint"))
+    return ConformedFiles(
+        conform_products(bound("products", PRODUCT_FIELDS), lineage, status),
+        conform_patents(bound("patent", PATENT_FIELDS), lineage),
+        conform_exclusivity(bound("exclusivity", EXCLUSIVITY_FIELDS), lineage),
+    )

@@ -17,6 +17,8 @@ which broadcasts only sides whose measured size is under the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,26 +44,40 @@ _PATENT_TYPES = {
 }
 
 
-def attach_patents(products: DataFrame, patents: DataFrame) -> DataFrame:
-    """Every product row with each matching patent of its release, or one null-padded row."""
-    left = products.select("release_id", *PRODUCT_COLUMNS)
-    right = patents.select(*JOIN_KEYS, *PATENT_ATTRS)
-    matched = left.join(right, list(JOIN_KEYS), "inner")
-    patent_keys = right.select(*JOIN_KEYS).distinct()
-    unmatched = left.join(patent_keys, list(JOIN_KEYS), "left_anti").select(
+def _keys(scope: Sequence[str]) -> list[str]:
+    return [*scope, "application_number", "product_number"]
+
+
+def attach_patents(products: DataFrame, patents: DataFrame, scope: Sequence[str] = ("release_id",)) -> DataFrame:
+    """Every product row with each matching patent of its scope, or one null-padded row."""
+    keys = _keys(scope)
+    left = products.select(*scope, *PRODUCT_COLUMNS)
+    right = patents.select(*keys, *PATENT_ATTRS)
+    matched = left.join(right, keys, "inner")
+    patent_keys = right.select(*keys).distinct()
+    unmatched = left.join(patent_keys, keys, "left_anti").select(
         *left.columns, *[F.lit(None).cast(_PATENT_TYPES[c]).alias(c) for c in PATENT_ATTRS]
     )
-    cols = list(JOINED_PATENT_COLUMNS)
+    cols = [*scope, *JOINED_PATENT_COLUMNS[1:]]
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
 def enrich(
-    products: DataFrame, patents: DataFrame, exclusivity: DataFrame, include_discontinued: bool = False
+    products: DataFrame,
+    patents: DataFrame,
+    exclusivity: DataFrame,
+    include_discontinued: bool = False,
+    scope: Sequence[str] = ("release_id",),
 ) -> DataFrame:
-    """The enriched view of conformed products, patents and exclusivities."""
+    """The enriched view of conformed products, patents and exclusivities.
+
+    ``scope`` names the columns that delimit one snapshot (a release, or a
+    release as delivered by one archive); rows only join within a scope.
+    """
     if not include_discontinued:
         products = active_products(products)
-    with_patents = attach_patents(products, patents)
-    right = exclusivity.select(*JOIN_KEYS, *EXCLUSIVITY_ATTRS)
-    joined = with_patents.join(right, list(JOIN_KEYS), "left")
-    return joined.withColumn("search_vector_text", search_text("trade_name", "ingredient")).select(*GOLD_COLUMNS)
+    with_patents = attach_patents(products, patents, scope)
+    right = exclusivity.select(*_keys(scope), *EXCLUSIVITY_ATTRS)
+    joined = with_patents.join(right, _keys(scope), "left")
+    with_text = joined.withColumn("search_vector_text", search_text("trade_name", "ingredient"))
+    return with_text.select(*scope, *GOLD_COLUMNS[1:])

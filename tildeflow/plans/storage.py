@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
@@ -40,6 +41,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (
     )
 
 
-def read_stored(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a stored table back with its columns in declared order."""
-    return spark.read.parquet(path).select(*columns)
+def read_stored(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Read a stored table back with its columns in declared order.
+
+    With ``schema`` an empty table (a folder without data files) reads as an
+    empty DataFrame instead of failing schema inference.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).select(*columns)
