@@ -97,7 +97,7 @@ _EXCLUSIVITY = (
     "WHERE application_number IS NOT NULL AND exclusivity_code IS NOT NULL)"
 )
 
-_CONFORMED = "WITH " + ",\n".join([_PRODUCTS_ALL, _PRODUCTS, _PATENTS_ALL, _PATENTS, _EXCLUSIVITY_ALL, _EXCLUSIVITY])
+CONFORMED_CTES = _CONFORMED = "WITH " + ",\n".join([_PRODUCTS_ALL, _PRODUCTS, _PATENTS_ALL, _PATENTS, _EXCLUSIVITY_ALL, _EXCLUSIVITY])
 
 _PRODUCT_COLS = (
     "ingredient, trade_name, applicant_short, strength, application_number, product_number, te_code, "
