@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over Parquet drops in ``landing_dir``, oldest drop first."""
+    """A file stream over Parquet drops matching ``landing_dir`` (a folder or a glob), oldest first."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
