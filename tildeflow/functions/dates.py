@@ -12,6 +12,7 @@ _WS_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in UNICODE_WHITESPACE) +
 # After whitespace runs become one space: a three-letter month, a day of one or
 # two digits, a comma, and a four-digit year that is not 0000, nothing else.
 _STRICT_SHAPE = r"^[A-Za-z]{3} [0-9]{1,2}, (?!0000)[0-9]{4}$"
+_FORMAT = "MMM d, yyyy"
 
 
 def parse_listing_date(c: Column | str) -> Column:
@@ -22,5 +23,9 @@ def parse_listing_date(c: Column | str) -> Column:
     'Sept', a missing space after the comma and trailing text.
     """
     c = F.col(c) if isinstance(c, str) else c
+    # Most texts are already in canonical form; only the rest pay for trimming
+    # and collapsing whitespace.
     compact = F.regexp_replace(F.btrim(c, F.lit(UNICODE_WHITESPACE)), _WS_CLASS + "+", " ")
-    return F.when(compact.rlike(_STRICT_SHAPE), F.try_to_date(compact, "MMM d, yyyy"))
+    return F.when(c.rlike(_STRICT_SHAPE), F.try_to_date(c, _FORMAT)).otherwise(
+        F.when(compact.rlike(_STRICT_SHAPE), F.try_to_date(compact, _FORMAT))
+    )

@@ -226,7 +226,9 @@ def ragged_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _conformed_files(spark: SparkSession, data_dir: str) -> conform.ConformedFiles:
-    return conform.conform_role_files(folder_role_files(spark, data_dir), ["file_id"])
+    return conform.conform_role_files(
+        folder_role_files(spark, data_dir), ["file_id"], stage_dir=new_work_dir(spark, "parsed-lines")
+    )
 
 
 def silver_products_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

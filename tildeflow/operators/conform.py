@@ -241,23 +241,31 @@ class ConformedFiles:
     exclusivity: DataFrame
 
 
-def conform_role_files(role_files: DataFrame, ids: Sequence[str]) -> ConformedFiles:
+def conform_role_files(role_files: DataFrame, ids: Sequence[str], stage_dir: str | None = None) -> ConformedFiles:
     """Parse and conform role files, each bound to its own header.
 
     ``role_files`` has release_id, role, status_hint, content and the ``ids``
     columns naming a file; lineage of the output is (release_id, *ids,
     line_number).  Product status is the cleaned type when the file's header
     has a type column, else the file's status hint.
+
+    The lines of all role files are parsed once.  With ``stage_dir`` they are
+    written there and read back, so the three record types and every join
+    branch that uses them read the parsed lines instead of decoding,
+    splitting and shuffling the files again.
     """
     lineage = ("release_id", *ids, "line_number")
+    lines = delimited.data_lines(
+        delimited.with_header(role_files), ["release_id", *ids, "role", "status_hint"], spread_keys=list(ids)
+    )
+    if stage_dir is not None:
+        lines.write.mode("errorifexists").parquet(stage_dir)
+        lines = role_files.sparkSession.read.parquet(stage_dir)
+    lines = lines.withColumn("has_type", F.array_contains("header_names", "type"))
 
     def bound(role: str, names: Sequence[str]) -> DataFrame:
-        files = role_files.filter(F.col("role") == role)
-        lines = delimited.data_lines(
-            delimited.with_header(files), ["release_id", *ids, "status_hint"], spread_keys=list(ids)
-        )
-        lines = lines.withColumn("has_type", F.array_contains("header_names", "type"))
-        return delimited.bind_fields(lines, names, [*lineage, "status_hint", "has_type"])
+        of_role = lines.filter(F.col("role") == role)
+        return delimited.bind_fields(of_role, names, [*lineage, "status_hint", "has_type"])
 
     status = F.when(F.col("has_type"), clean_field("type")).otherwise(F.col("status_hint"))
     return ConformedFiles(
