@@ -23,10 +23,11 @@ class Extracts:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Extracts:
+        lineage = ["release_id", "source_file", "line_no"]
         return cls(
-            tables.read_table(spark, data_dir, tables.PRODUCT_ENTRIES),
-            tables.read_table(spark, data_dir, tables.PATENT_ENTRIES),
-            tables.read_table(spark, data_dir, tables.EXCLUSIVITY_ENTRIES),
+            tables.spread(tables.read_table(spark, data_dir, tables.PRODUCT_ENTRIES), lineage),
+            tables.spread(tables.read_table(spark, data_dir, tables.PATENT_ENTRIES), lineage),
+            tables.spread(tables.read_table(spark, data_dir, tables.EXCLUSIVITY_ENTRIES), lineage),
         )
 
 

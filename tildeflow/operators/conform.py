@@ -111,10 +111,8 @@ def conform_products_all(raw: DataFrame, lineage: Sequence[str], status: Column)
         yes_flag(clean_field("rld")).alias("is_rld"),
         status.alias("marketing_status"),
     )
-    keyed = typed.withColumn(
-        "source_id", source_id(F.col("application_number"), F.col("product_number"), F.col("marketing_status"))
-    )
-    return keyed.withColumn("product_uuid", product_uuid(F.col("source_id")))
+    key = source_id(F.col("application_number"), F.col("product_number"), F.col("marketing_status"))
+    return typed.select("*", key.alias("source_id"), product_uuid(key).alias("product_uuid"))
 
 
 def has_product_key() -> Column:
