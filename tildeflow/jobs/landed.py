@@ -70,11 +70,15 @@ def _safe_entries(spark: SparkSession, data_dir: str, with_content: bool) -> Dat
     return arc.safe_members(arc.members(arc.open_archives(_archives(spark, data_dir), with_content)))
 
 
+def _archive_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safe archive entries as candidates, without their bytes."""
+    return landed.archive_candidates(_safe_entries(spark, data_dir, False))
+
+
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidates without content (cheap to shuffle)."""
     folder = landed.folder_candidates(_files(spark, data_dir), with_content=False)
-    archive = landed.archive_candidates(_safe_entries(spark, data_dir, False).withColumn("content", F.lit(None).cast("binary")))
-    return folder.unionByName(archive)
+    return folder.unionByName(_archive_listing(spark, data_dir))
 
 
 ROLE_COLUMNS = ("release_id", "source", "object_id", "member_index", "path", "role", "status_hint")
@@ -124,11 +128,8 @@ def folder_role_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_role_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safe role entries of readable archives with content, keyed by archive and entry."""
-    listing = landed.resolve_roles(landed.archive_candidates(_safe_entries(spark, data_dir, False)
-                                                             .withColumn("content", F.lit(None).cast("binary"))))
-    keyed = listing.select(
-        F.col("object_id").alias("archive_id"), "member_index", "role", "status_hint"
-    )
+    listing = landed.resolve_roles(_archive_listing(spark, data_dir))
+    keyed = listing.select(F.col("object_id").alias("archive_id"), "member_index", "role", "status_hint")
     entries = _safe_entries(spark, data_dir, True).filter(F.col("content").isNotNull())
     return entries.join(keyed, ["archive_id", "member_index"]).select(
         "archive_id", "release_id", "member_index", F.col("member_path").alias("path"), "role", "status_hint", "content"
@@ -310,7 +311,7 @@ def release_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     opened = arc.open_archives(_archives(spark, data_dir))
     entries = arc.members(opened)
     safe = arc.safe_members(entries)
-    roles = landed.resolve_roles(landed.archive_candidates(safe.withColumn("content", F.lit(None).cast("binary"))))
+    roles = landed.resolve_roles(landed.archive_candidates(safe))
     role_counts = roles.groupBy(F.col("object_id").alias("archive_id")).agg(F.count(F.lit(1)).alias("role_files"))
     entry_counts = entries.groupBy("archive_id").agg(
         F.count(F.lit(1)).alias("files"),

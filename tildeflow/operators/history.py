@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,7 +120,9 @@ class ReleaseHistory:
         self.root = root.rstrip("/")
         self.key = list(key)
         self.extra = list(extra)
-        self.version = 0
+        log = self.merged_releases()
+        # Reopening a stored history continues from its latest version.
+        self.version = 0 if log is None else int(log.agg(F.max("version")).first()[0] or 0)
 
     @property
     def log_path(self) -> str:
@@ -134,9 +137,11 @@ class ReleaseHistory:
         return self.spark.read.parquet(self._version_path(self.version))
 
     def merged_releases(self) -> DataFrame | None:
-        if self.version == 0:
+        """The log of merged releases (registry, release_id, published_at, version), or None."""
+        try:
+            return self.spark.read.parquet(self.log_path)
+        except AnalysisException:
             return None
-        return self.spark.read.parquet(self.log_path)
 
     def merge(self, rows: DataFrame, releases: DataFrame) -> None:
         """Merge the rows of ``releases`` (release_id, registry, published_at) not merged before."""
@@ -145,6 +150,8 @@ class ReleaseHistory:
         if log is not None:
             fresh = fresh.join(log.select("release_id"), "release_id", "left_anti")
         fresh = fresh.checkpoint(eager=True)
+        if fresh.isEmpty():
+            return
         new_rows = rows.join(fresh.select("release_id"), "release_id", "left_semi").drop("release_id")
         history = self.current()
         cols = [*self.key, *self.extra, "first", "last", "release_count"]
@@ -157,7 +164,7 @@ class ReleaseHistory:
         )
         target = self.version + 1
         merged.write.mode("errorifexists").parquet(self._version_path(target))
-        storage.append(fresh, self.log_path)
+        storage.append(fresh.withColumn("version", F.lit(target)), self.log_path)
         self.version = target
 
 
@@ -190,6 +197,8 @@ def history_rows(
 def latest_merged(history: ReleaseHistory) -> DataFrame:
     """Each registry's latest merged release."""
     log = history.merged_releases()
+    if log is None:
+        raise ValueError("the history has no merged release yet")
     return log.groupBy("registry").agg(F.max(F.struct("published_at", "release_id"))["release_id"].alias("latest_id"))
 
 

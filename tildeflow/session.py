@@ -10,11 +10,18 @@ from pyspark.sql import SparkSession
 # Settings every job of this library expects: UTC session time (all timestamps
 # of the source tables are UTC), adaptive execution for runtime re-planning of
 # joins and skew, and the Spark UI off for batch runs.
+#
+# forceOptimizeSkewedJoin lets adaptive execution split a skewed join even when
+# a later join of the same stage needs the original partitioning (it adds the
+# one shuffle that restores it).  The enriched view chains two joins on the same
+# keys, so without it a product key holding a large share of all patent rows
+# would be joined by a single task.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
 }
 
