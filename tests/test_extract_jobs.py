@@ -25,6 +25,7 @@ CASES = [
     (J.gold_with_discontinued, R.GOLD_WITH_DISCONTINUED_SQL),
     (J.join_patents, R.JOIN_PATENTS_SQL),
     (J.gold_violations, R.GOLD_VIOLATIONS_SQL),
+    (J.quarantine_summary, R.QUARANTINE_SUMMARY_SQL),
     (RJ.protection_end_dates, R.PROTECTION_END_DATES_SQL),
     (RJ.patent_expiry_calendar, R.PATENT_EXPIRY_CALENDAR_SQL),
     (RJ.unprotected_products, R.UNPROTECTED_PRODUCTS_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tildeflow.functions.dates import parse_listing_date
 from tildeflow.functions.identity import PRODUCT_NAMESPACE, product_uuid
 from tildeflow.functions.lines import split_fields
-from tildeflow.functions.paths import is_safe_member_path
+from tildeflow.functions.paths import is_safe_member_path, unsafe_reason
 from tildeflow.functions.text import clean_field, pad_key, status_hint, strip_line, y_flag, yes_flag
 
 
@@ -94,3 +94,8 @@ def test_split_fields(spark):
     assert got == [
         ["a", "", "b"], [""], ["   "], ["x~y", "z", ""], ['a "q" b', "c"], ['ab"c', "d"], ["a", "b", ""],
     ]
+
+
+def test_unsafe_reasons(spark):
+    paths = ["ok.txt", "/abs", "\\win", "C:/x", "a/../../b", "../x", "a/.."]
+    assert one(spark, unsafe_reason, paths) == [None, "absolute", "absolute", "drive", "escapes_root", "escapes_root", None]

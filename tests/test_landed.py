@@ -96,6 +96,13 @@ def test_safe_members_and_unreadable(spark, folder):
     assert bad == [(104, "corrupt"), (105, "missing")]
 
 
+def test_unsafe_entries(spark, folder):
+    got = sorted((r.archive_id, r.member_path, r.reason) for r in landed.unsafe_archive_entries(spark, folder["dir"]).collect())
+    assert got == sorted(
+        (a, p, reason) for a in (101, 102) for p, reason in (("../evil.txt", "escapes_root"), ("/abs.txt", "absolute"))
+    )
+
+
 def test_fingerprints(spark, folder):
     rows = {(r.source, r.object_id, r.member_index): r for r in landed.file_fingerprints(spark, folder["dir"]).collect()}
     assert rows[("folder", 11, None)].md5 == hashlib.md5(PRODUCTS).hexdigest()

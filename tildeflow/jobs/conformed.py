@@ -138,3 +138,9 @@ def join_patents(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows missing a required product field or search text."""
     return contracts.gold_violations(gold_view(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release, table and set of missing required fields: how many conformed rows break the contract so."""
+    breaches = silver_violations(spark, data_dir)
+    return breaches.groupBy("release_id", "table_name", "violations").agg(F.count(F.lit(1)).alias("rows"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tildeflow.functions.paths import is_safe_member_path
+from tildeflow.functions.paths import is_safe_member_path, unsafe_reason
 from tildeflow.functions.text import base_name
 from tildeflow.operators import conform, enrich
 from tildeflow.plans import storage
@@ -387,3 +387,11 @@ def bronze_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     deduped_path = new_work_dir(spark, "archive-raw-lines-deduped")
     storage.append(dedupe_raw_lines(stored, _archives(spark, data_dir)), deduped_path, ["role"])
     return storage.read_stored(spark, deduped_path, BRONZE_DEDUPE_COLUMNS)
+
+
+def unsafe_archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of readable archives rejected because their path leaves the archive root, with the reason."""
+    entries = arc.members(arc.open_archives(_archives(spark, data_dir)))
+    return entries.select(
+        "archive_id", "release_id", "member_path", "member_index", unsafe_reason(F.col("member_path")).alias("reason")
+    ).filter(F.col("reason").isNotNull())

@@ -388,3 +388,7 @@ SELECT registry, application_number, product_number, patent_number,
   count(DISTINCT release_id) AS release_count,
   arg_max_null(expiry, {{'p': published_at, 'r': release_id}}) AS last_expiry_date
 FROM per_release GROUP BY registry, application_number, product_number, patent_number"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT release_id, table_name, violations, count(*) AS rows
+FROM ({SILVER_VIOLATIONS_SQL}) GROUP BY release_id, table_name, violations"""
