@@ -2,20 +2,30 @@
 
 The graph is kept bipartite (product - patent) instead of expanding each
 patent into all pairs of its products, so a patent listed for many products
-costs one edge per product, not a quadratic number of pairs.  Components are
-found by min-label propagation: every round, each patent takes the smallest
-label of its products and each product the smallest label of its patents
-(two hops per round), as two grouped joins whose aggregation is partial
-before the shuffle.  Labels are checkpointed every round, which cuts the
-lineage of the loop and lets a lost executor recompute from the last round.
+costs one edge per product, not a quadratic number of pairs.
+
+Components come from the alternating large-star / small-star algorithm
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): each
+round links nodes to the smallest node of their neighbourhood using only
+grouped minimums and joins on the node, so a high-degree node is handled by
+partial aggregation and adaptive skew splitting rather than by one task
+holding its neighbour list.  The number of rounds grows with the logarithm
+of the component size, not its diameter.  Edges are checkpointed every round,
+which cuts the lineage of the loop and lets a lost executor recompute from
+the last round.
+
+Nodes are structs (release_id, kind, name, part) with kind 0 for products and
+1 for patents, so within a release every product sorts before every patent
+and the smallest node of a component is its smallest product key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NODE = ["release_id", "application_number", "product_number"]
+PRODUCT, PATENT = 0, 1
 
 
 def patent_edges(products: DataFrame, patents: DataFrame) -> DataFrame:
@@ -24,34 +34,60 @@ def patent_edges(products: DataFrame, patents: DataFrame) -> DataFrame:
     return patents.select(*NODE, "patent_number").distinct().join(listed, NODE, "left_semi")
 
 
-def propagate(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Component label (smallest application||product) of every product node."""
-    labels = (
-        edges.select(*NODE).distinct().withColumn("label", F.concat("application_number", "product_number"))
-    ).checkpoint(eager=True)
+def _node(release: Column, kind: int, name: Column, part: Column) -> Column:
+    # ``part`` keeps two products apart whose joined keys happen to be equal.
+    return F.struct(release.alias("release_id"), F.lit(kind).alias("kind"), name.alias("name"), part.alias("part"))
+
+
+def _product_node() -> Column:
+    key = F.concat("application_number", "product_number")
+    return _node(F.col("release_id"), PRODUCT, key, F.col("application_number"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
+    adj = _both_ways(edges)
+    low = adj.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return adj.filter(F.col("b") > F.col("a")).join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to its smallest neighbour."""
+    adj = _both_ways(edges).filter(F.col("b") < F.col("a"))
+    low = adj.groupBy("a").agg(F.min("b").alias("m"))
+    linked = adj.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    own = low.select("a", F.col("m").alias("b"))
+    return linked.unionByName(own).filter(F.col("a") != F.col("b")).distinct()
+
+
+def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(node, label) for every node of an undirected edge list (a, b); label is the component's smallest node."""
+    current = edges.select("a", "b").distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        patent_min = (
-            edges.join(labels, NODE).groupBy("release_id", "patent_number").agg(F.min("label").alias("label"))
-        )
-        updated = (
-            edges.join(patent_min, ["release_id", "patent_number"])
-            .groupBy(*NODE)
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), NODE).filter(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+        updated = small_star(large_star(current)).checkpoint(eager=True)
+        same = updated.exceptAll(current).isEmpty() and current.exceptAll(updated).isEmpty()
+        current = updated
+        if same:
+            # A star per component: every edge points from a node to the smallest one.
+            roots = current.select(F.col("b").alias("node")).distinct().withColumn("label", F.col("node"))
+            return current.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots).distinct()
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def shared_patent_groups(products: DataFrame, patents: DataFrame) -> DataFrame:
     """Per release, products linked by shared patents, with group id and size."""
-    labels = propagate(patent_edges(products, patents))
-    sizes = labels.groupBy("release_id", "label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, ["release_id", "label"]).select(
-        *NODE, F.col("label").alias("group_id"), "group_size"
+    links = patent_edges(products, patents)
+    edges = links.select(
+        _product_node().alias("a"),
+        _node(F.col("release_id"), PATENT, F.col("patent_number"), F.lit("")).alias("b"),
+    )
+    labels = components(edges).filter(F.col("node.kind") == PRODUCT)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    keys = links.select(*NODE).distinct().withColumn("node", _product_node())
+    return keys.join(labels, "node").join(sizes, "label").select(
+        *NODE, F.col("label.name").alias("group_id"), "group_size"
     )
