@@ -125,3 +125,18 @@ def test_embeddings_are_unit_vectors(spark, folder):
             assert r.embedding is None
         else:
             assert math.isclose(math.sqrt(sum(x * x for x in r.embedding)), 1.0, rel_tol=1e-5)
+
+
+def test_components_on_long_path_and_star(spark):
+    from tildeflow.operators import graph
+
+    # A 500-node path (0-1-2-...), a 300-leaf star centred on 10000, and separate pairs.
+    path = [(i, i + 1) for i in range(499)]
+    star = [(10000, 10001 + i) for i in range(300)]
+    pairs = [(20000 + 2 * i, 20001 + 2 * i) for i in range(50)]
+    edges = spark.createDataFrame(path + star + pairs, "a bigint, b bigint")
+    got = {r.node: r.label for r in graph.components(edges).collect()}
+    expected = {i: 0 for i in range(500)}
+    expected.update({10000 + i: 10000 for i in range(301)})
+    expected.update({20000 + 2 * i + j: 20000 + 2 * i for i in range(50) for j in (0, 1)})
+    assert got == expected
