@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tildeflow.functions.dates import parse_listing_date
 from tildeflow.functions.identity import product_uuid, source_id
 from tildeflow.functions.text import clean_field, pad_key, status_hint, y_flag, yes_flag
-from tildeflow.sources import delimited
+from tildeflow.sources import delimited, tables
 
 # Source fields of each raw listing, lower-case.
 PRODUCT_FIELDS = (
@@ -258,7 +258,7 @@ def conform_role_files(role_files: DataFrame, ids: Sequence[str], stage_dir: str
     )
     if stage_dir is not None:
         lines.write.mode("errorifexists").parquet(stage_dir)
-        lines = role_files.sparkSession.read.parquet(stage_dir)
+        lines = tables.spread(role_files.sparkSession.read.parquet(stage_dir), [*ids, "line_number"])
     lines = lines.withColumn("has_type", F.array_contains("header_names", "type"))
 
     def bound(role: str, names: Sequence[str]) -> DataFrame:
