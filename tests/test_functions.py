@@ -99,3 +99,11 @@ def test_split_fields(spark):
 def test_unsafe_reasons(spark):
     paths = ["ok.txt", "/abs", "\\win", "C:/x", "a/../../b", "../x", "a/.."]
     assert one(spark, unsafe_reason, paths) == [None, "absolute", "absolute", "drive", "escapes_root", "escapes_root", None]
+
+
+def test_byte_size_settings():
+    from tildeflow.sources.tables import byte_size
+
+    assert [byte_size(t) for t in ("134217728b", "128m", "128mb", "1g", "1024", "64k", "2GB")] == [
+        134217728, 134217728, 134217728, 1 << 30, 1024, 65536, 2 << 30
+    ]
