@@ -249,3 +249,19 @@ def test_silver_from_files(spark, folder):
     assert rows[(23, 2)].marketing_status == "OTC" and rows[(22, 2)].marketing_status == "RX"
     patents = [tuple(r) for r in landed.silver_patents_from_files(spark, folder["dir"]).collect() if r.file_id == 12]
     assert len(patents) == 1 and patents[0][3:6] == ("001234", "001", "P1")
+
+
+def test_skipped_inputs(spark, folder):
+    got = sorted(
+        (r.source, r.object_id, r.member_index, r.reason)
+        for r in landed.skipped_inputs_report(spark, folder["dir"]).collect()
+    )
+    expected = [
+        ("folder", 14, None, "no_role"),
+        ("folder", 21, None, "superseded"),
+    ]
+    for a in (101, 102):
+        expected += [("archive", a, 0, "superseded"), ("archive", a, 5, "no_role"),
+                     ("archive", a, 2, "unsafe_escapes_root"), ("archive", a, 3, "unsafe_absolute")]
+    expected += [("archive", 104, None, "archive_corrupt"), ("archive", 105, None, "archive_missing")]
+    assert got == sorted(expected, key=lambda t: (t[0], t[1], -1 if t[2] is None else t[2], t[3]))

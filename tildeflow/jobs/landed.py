@@ -395,3 +395,55 @@ def unsafe_archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(
         "archive_id", "release_id", "member_path", "member_index", unsafe_reason(F.col("member_path")).alias("reason")
     ).filter(F.col("reason").isNotNull())
+
+
+# Lower-case base names that can carry a role.
+ROLE_NAMES = (landed.PRODUCT_FILE, *landed.SPLIT_PRODUCT_FILES, landed.PATENT_FILE, landed.EXCLUSIVITY_FILE)
+
+
+def skipped_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file, archive entry and archive that loads leave out, with the reason.
+
+    Reasons: 'unreadable' (a file without content), 'unsafe_<why>' (an entry
+    whose path leaves the archive root), 'superseded' (a role file name that
+    lost to a later copy, or split product files when products.txt is
+    present), 'no_role' (any other name), and 'archive_missing' or
+    'archive_corrupt' for whole archives.
+    """
+    # Loose files have no member index; -1 stands in so the key has no nulls.
+    entry = F.coalesce(F.col("member_index"), F.lit(-1)).alias("entry")
+    candidates = _candidates(spark, data_dir).select("*", entry)
+    roles = landed.resolve_roles(candidates.drop("entry")).select("source", "object_id", entry)
+    name = F.lower(base_name("path"))
+    without_role = candidates.join(roles, ["source", "object_id", "entry"], "left_anti").select(
+        "source",
+        "object_id",
+        "member_index",
+        "release_id",
+        "path",
+        F.when(name.isin(*ROLE_NAMES), F.lit("superseded")).otherwise(F.lit("no_role")).alias("reason"),
+    )
+    folder_roles = roles.filter(F.col("source") == landed.FOLDER).select(F.col("object_id").alias("file_id"))
+    unreadable = (
+        _files(spark, data_dir)
+        .filter(F.col("content").isNull())
+        .join(folder_roles, "file_id", "left_semi")
+        .select(
+            F.lit(landed.FOLDER).alias("source"),
+            F.col("file_id").alias("object_id"),
+            F.lit(None).cast("int").alias("member_index"),
+            "release_id",
+            F.col("file_path").alias("path"),
+            F.lit("unreadable").alias("reason"),
+        )
+    )
+    unsafe = unsafe_archive_entries(spark, data_dir).select(
+        F.lit(landed.ARCHIVE).alias("source"), F.col("archive_id").alias("object_id"), "member_index", "release_id",
+        F.col("member_path").alias("path"), F.concat(F.lit("unsafe_"), "reason").alias("reason"),
+    )
+    archives = unreadable_archives(spark, data_dir).select(
+        F.lit(landed.ARCHIVE).alias("source"), F.col("archive_id").alias("object_id"),
+        F.lit(None).cast("int").alias("member_index"), "release_id", F.col("archive_name").alias("path"),
+        F.concat(F.lit("archive_"), "reason").alias("reason"),
+    )
+    return without_role.unionByName(unreadable).unionByName(unsafe).unionByName(archives)
