@@ -40,6 +40,7 @@ CASES = [
     (RJ.search_products, R.SEARCH_PRODUCTS_SQL),
     (RJ.delisted_patents, R.DELISTED_PATENTS_SQL),
     (RJ.latest_gold_per_registry, R.LATEST_GOLD_PER_REGISTRY_SQL),
+    (RJ.applicant_name_variants, R.APPLICANT_NAME_VARIANTS_SQL),
     (HJ.release_product_diff, R.RELEASE_PRODUCT_DIFF_SQL),
     (HJ.product_uuid_lineage, R.PRODUCT_UUID_LINEAGE_SQL),
     (HJ.product_history_upsert, R.PRODUCT_HISTORY_UPSERT_SQL),

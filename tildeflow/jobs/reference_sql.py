@@ -392,3 +392,14 @@ FROM per_release GROUP BY registry, application_number, product_number, patent_n
 QUARANTINE_SUMMARY_SQL = f"""
 SELECT release_id, table_name, violations, count(*) AS rows
 FROM ({SILVER_VIOLATIONS_SQL}) GROUP BY release_id, table_name, violations"""
+
+APPLICANT_NAME_VARIANTS_SQL = f"""
+WITH pairs AS (
+  SELECT release_id, {_clean('applicant')} AS short, {_clean('applicant_full_name')} AS full_name
+  FROM product_entries),
+named AS (SELECT * FROM pairs WHERE short IS NOT NULL AND full_name IS NOT NULL)
+SELECT * FROM (
+  SELECT release_id, 'short' AS kind, short AS name, count(DISTINCT full_name) AS variants FROM named GROUP BY ALL
+  UNION ALL
+  SELECT release_id, 'full', full_name, count(DISTINCT short) FROM named GROUP BY ALL)
+WHERE variants >= 2"""

@@ -105,3 +105,8 @@ def latest_gold_per_registry(spark: SparkSession, data_dir: str) -> DataFrame:
         c.exclusivity.join(keep, "release_id", "left_semi"),
     )
     return gold.join(latest, "release_id", "inner").select("registry", *enrich.GOLD_COLUMNS)
+
+
+def applicant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicant short names with several full names per release, and the reverse."""
+    return reports.applicant_name_variants(Extracts.load(spark, data_dir).products)

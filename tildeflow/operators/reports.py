@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tildeflow.functions.identity import product_uuid
-from tildeflow.functions.text import search_text
+from tildeflow.functions.text import clean_field, search_text
 from tildeflow.operators.conform import active_products
 from tildeflow.operators.enrich import JOIN_KEYS
 
@@ -264,3 +264,29 @@ def latest_extract_release(releases: DataFrame) -> DataFrame:
         .filter(F.col("_r") == 1)
         .select("registry", "release_id")
     )
+
+
+def applicant_name_variants(entries: DataFrame) -> DataFrame:
+    """Per release, applicant short names written with several full names, and full names with several short ones.
+
+    Both names are cleaned as conformed text; rows missing either name are
+    left out.  ``kind`` is 'short' (name is a short name, variants counts its
+    distinct full names) or 'full' (the reverse).  Only counts are kept, so no
+    group's names are gathered into one row.
+    """
+    pairs = entries.select(
+        "release_id",
+        clean_field("applicant").alias("short"),
+        clean_field("applicant_full_name").alias("full"),
+    ).filter(F.col("short").isNotNull() & F.col("full").isNotNull())
+    by_short = pairs.groupBy("release_id", F.col("short").alias("name")).agg(
+        F.countDistinct("full").alias("variants")
+    ).withColumn("kind", F.lit("short"))
+    by_full = pairs.groupBy("release_id", F.col("full").alias("name")).agg(
+        F.countDistinct("short").alias("variants")
+    ).withColumn("kind", F.lit("full"))
+    return (
+        by_short.unionByName(by_full)
+        .filter(F.col("variants") >= 2)
+        .select("release_id", "kind", "name", "variants")
+    )
