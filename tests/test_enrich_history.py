@@ -145,3 +145,14 @@ def test_extract_load_rerun_changes_nothing(spark, scenario):
     counts = {(r[0], r[1]): r[2] for r in first}
     assert counts[(1, "quarantine")] == 2 and counts[(3, "exclusivity")] == 0
     assert counts[(1, "products")] == 8 - 1 - 1
+
+
+def test_applicant_name_variants(spark):
+    from tildeflow.operators import reports
+
+    # Made-up applicant names: ACME written two ways, two short names for one full name.
+    rows = [(1, "ACME", "Acme Labs Inc"), (1, " ACME ", "ACME LABORATORIES"), (1, "ACME", "Acme Labs Inc"),
+            (1, "BETA", "Beta Pharma"), (1, "BPH", "Beta Pharma"), (1, "SOLO", None), (2, "ACME", "Acme Labs Inc")]
+    entries = spark.createDataFrame(rows, "release_id bigint, applicant string, applicant_full_name string")
+    got = sorted(tuple(r) for r in reports.applicant_name_variants(entries).collect())
+    assert got == [(1, "full", "Beta Pharma", 2), (1, "short", "ACME", 2)]
