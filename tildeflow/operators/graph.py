@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tildeflow.session import checkpoint_root
+
 NODE = ["release_id", "application_number", "product_number"]
 PRODUCT, PATENT = 0, 1
 
@@ -66,6 +68,7 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) for every node of an undirected edge list (a, b); label is the component's smallest node."""
+    checkpoint_root(edges.sparkSession)
     current = edges.select("a", "b").distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         updated = small_star(large_star(current)).checkpoint(eager=True)

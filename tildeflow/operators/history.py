@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tildeflow.plans import storage
+from tildeflow.session import checkpoint_root
 
 EXTRACT = "extract"
 
@@ -120,6 +121,7 @@ class ReleaseHistory:
         self.root = root.rstrip("/")
         self.key = list(key)
         self.extra = list(extra)
+        checkpoint_root(spark)
         log = self.merged_releases()
         # Reopening a stored history continues from its latest version.
         self.version = 0 if log is None else int(log.agg(F.max("version")).first()[0] or 0)
