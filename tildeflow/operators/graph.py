@@ -4,15 +4,13 @@ The graph is kept bipartite (product - patent) instead of expanding each
 patent into all pairs of its products, so a patent listed for many products
 costs one edge per product, not a quadratic number of pairs.
 
-Components come from the alternating large-star / small-star algorithm
-(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): each
-round links nodes to the smallest node of their neighbourhood using only
-grouped minimums and joins on the node, so a high-degree node is handled by
-partial aggregation and adaptive skew splitting rather than by one task
-holding its neighbour list.  The number of rounds grows with the logarithm
-of the component size, not its diameter.  Edges are checkpointed every round,
-which cuts the lineage of the loop and lets a lost executor recompute from
-the last round.
+Components come from spreading the smallest label: each round, a node and the
+node that names its label take the smallest label among its neighbours, then
+every label is replaced by its own label (pointer jumping), so the number of
+rounds grows with the logarithm of the component size, not its diameter.
+Labels and edges are checkpointed, which cuts the lineage of the loop, lets a
+lost executor resume from the last round, and leaves every join between two
+plain shuffles that adaptive execution can split on a high-degree node.
 
 Nodes are structs (release_id, kind, name, part) with kind 0 for products and
 1 for patents, so within a release every product sorts before every patent
@@ -50,35 +48,25 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
-    adj = _both_ways(edges)
-    low = adj.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return adj.filter(F.col("b") > F.col("a")).join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-
-
-def small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to its smallest neighbour."""
-    adj = _both_ways(edges).filter(F.col("b") < F.col("a"))
-    low = adj.groupBy("a").agg(F.min("b").alias("m"))
-    linked = adj.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = low.select("a", F.col("m").alias("b"))
-    return linked.unionByName(own).filter(F.col("a") != F.col("b")).distinct()
-
-
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node of an undirected edge list (a, b); label is the component's smallest node."""
     checkpoint_root(edges.sparkSession)
-    current = edges.select("a", "b").distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        updated = small_star(large_star(current)).checkpoint(eager=True)
-        same = updated.exceptAll(current).isEmpty() and current.exceptAll(updated).isEmpty()
-        current = updated
-        if same:
-            # A star per component: every edge points from a node to the smallest one.
-            roots = current.select(F.col("b").alias("node")).distinct().withColumn("label", F.col("node"))
-            return current.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots).distinct()
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = _both_ways(edges).distinct().checkpoint()
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
+    labels = labels.select("node", F.least("node", "b").alias("label")).checkpoint()
+    while True:
+        seen = edges.join(labels.withColumnsRenamed({"node": "b", "label": "seen"}), "b")
+        seen = seen.groupBy(F.col("a").alias("node")).agg(F.min("seen").alias("seen"))
+        offers = labels.join(seen, "node").select(F.explode(F.array("node", "label")).alias("node"), "seen")
+        offers = offers.groupBy("node").agg(F.min("seen").alias("seen"))
+        hooked = labels.join(offers, "node").select(
+            "node", F.least("label", "seen").alias("label"), F.col("label").alias("before")
+        ).checkpoint()
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("parent"))
+        jumped = hooked.join(parents, "label").select("node", F.col("parent").alias("label"), "before").checkpoint()
+        labels = jumped.drop("before")
+        if jumped.filter("label != before").isEmpty():
+            return labels
 
 
 def shared_patent_groups(products: DataFrame, patents: DataFrame) -> DataFrame:
