@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tildeflow.llm.staging import stage
+from tildeflow.llm.staging import in_parts, stage
 from tildeflow.llm.words import mix, run_hashes, window_hashes, word_hashes
 
 WINDOW = 35
@@ -71,25 +71,23 @@ def _split_hits(hits: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.slice(start, 500)
-            parsed = [Parsed(t.as_py()) for t in part["text"]]
-            counts = [len(p.first) for p in parsed]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part["place"].take(pa.array(np.repeat(np.arange(len(parsed)), counts))),
-                    pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in counts])),
-                    pa.array(np.concatenate([p.phrases for p in parsed])),
-                    pa.array(np.concatenate([p.contexts for p in parsed])),
-                ],
-                ["place", "at", "phrase", "context"],
-            )
+    for batch in in_parts(batches):
+        parsed = [Parsed(t.as_py()) for t in batch["text"]]
+        counts = [len(p.first) for p in parsed]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch["place"].take(pa.array(np.repeat(np.arange(len(parsed)), counts))),
+                pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in counts])),
+                pa.array(np.concatenate([p.phrases for p in parsed])),
+                pa.array(np.concatenate([p.contexts for p in parsed])),
+            ],
+            ["place", "at", "phrase", "context"],
+        )
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their repeated words; texts with an undecided factor end stay as they are, n_removed null."""
-    for batch in batches:
+    for batch in in_parts(batches):
         texts, words, removed = [], [], []
         for text, hits in zip(batch["text"], batch["hits"]):
             text = text.as_py()
@@ -107,19 +105,21 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for place, text, hits in zip(batch["place"], batch["text"], batch["hits"]):
+    for batch in in_parts(batches):
+        starts, hashes = [], []
+        for text, hits in zip(batch["text"], batch["hits"]):
             parsed = Parsed(text.as_py())
-            starts = parsed.windows_of(_split_hits(hits.as_py())[1])
-            hashes = run_hashes(parsed.hashes, starts, starts + WINDOW).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([place.as_py()] * len(starts), batch["place"].type), pa.array(starts), pa.array(hashes)],
-                ["place", "start", "window"],
-            )
+            starts.append(parsed.windows_of(_split_hits(hits.as_py())[1]))
+            hashes.append(run_hashes(parsed.hashes, starts[-1], starts[-1] + WINDOW).view(np.int64))
+        rows = pa.array(np.repeat(np.arange(len(batch)), [len(s) for s in starts]))
+        yield pa.RecordBatch.from_arrays(
+            [batch["place"].take(rows), pa.array(np.concatenate(starts)), pa.array(np.concatenate(hashes))],
+            ["place", "start", "window"],
+        )
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         texts, removed = [], []
         for text, hits, starts in zip(batch["text"], batch["hits"], batch["starts"]):
             text, parsed = text.as_py(), Parsed(text.as_py())
