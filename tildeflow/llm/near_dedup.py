@@ -16,6 +16,7 @@ with a probability of 1e-8 (0.8: 3e-6).
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tildeflow.llm.staging import stage
+from tildeflow.llm.staging import in_parts, stage
 from tildeflow.llm.words import GOLDEN, mix, seed, window_hashes, word_hashes
 from tildeflow.operators.graph import components
 
@@ -106,26 +107,25 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """The whole shingle set of each document (doc_id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                sets = [shingle_set(t.as_py(), words).view(np.int64) for t in part.column(1)]
-                offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(sets))], ["doc_id", "shingles"]
-                )
+        for part in in_parts(batches):
+            sets = [shingle_set(t.as_py(), words).view(np.int64) for t in part.column(1)]
+            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(sets))], ["doc_id", "shingles"]
+            )
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, SET_SCHEMA)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    """The pairs of documents ``one`` and ``other`` whose full sets are similar enough."""
+    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(one, "a").join(other, "b").filter(
+    pairs = pairs.select("*", F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
+    return pairs.join(first, "a").join(second, "b").filter(
         both * (100 + percent) >= percent * (F.size("x") + F.size("y"))
-    ).select("a", "b", "label_a", "label_b")
+    ).select("one", "other")
 
 
 def _pivot_order(attempt: int) -> Column:
@@ -139,33 +139,32 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     A bucket whose members are still in several components gets a new pivot until an attempt adds no link.
     """
     labels = stage(members.select("doc_id", F.col("doc_id").alias("label")).distinct(), "near-labels")
-    attempt = 0
-    while True:
+    compared = None
+    for attempt in itertools.count():
         known = stage(members.join(labels, "doc_id"), "near-members")
+        member = F.struct("doc_id", "label", "n_shingles")
         pivots = known.groupBy("key").agg(
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-            F.min_by(F.struct("doc_id", "label", "n_shingles"), _pivot_order(attempt)).alias("pivot"),
+            F.min("label").alias("low"), F.max("label").alias("high"),
+            F.min_by(member, _pivot_order(attempt)).alias("pivot"),
         )
         pivots = stage(pivots.filter("low < high").select("key", "pivot"), "near-pivots")
+        sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
         pairs = known.join(pivots, "key").filter(
-            (F.col("label") != F.col("pivot.label"))
-            & (100 * F.least("n_shingles", "pivot.n_shingles") >= percent * F.greatest("n_shingles", "pivot.n_shingles"))
+            (F.col("label") != F.col("pivot.label")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         )
-        pairs = pairs.select(
-            F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"),
-            F.col("label").alias("label_a"), F.col("pivot.label").alias("label_b"),
-        ).distinct()
+        pairs = pairs.select(F.least(member, "pivot").alias("one"), F.greatest(member, "pivot").alias("other")).distinct()
+        pairs = pairs.withColumn("pair", F.struct("one.doc_id", F.col("other.doc_id").alias("other_id")))
+        if compared is not None:
+            pairs = pairs.join(compared, "pair", "left_anti")
+        pairs = stage(pairs, "near-pairs")
         links = stage(_confirmed(pairs, sets, percent), "near-links")
         if links.isEmpty():
             return labels
-        merged = components(links.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        compared = pairs.select("pair") if compared is None else compared.unionByName(pairs.select("pair"))
+        merged = components(links.select(F.col("one.label").alias("a"), F.col("other.label").alias("b")))
         merged = stage(merged.select(F.col("node").alias("label"), F.col("label").alias("to")), "near-merged")
-        labels = stage(
-            labels.join(merged, "label", "left").select("doc_id", F.coalesce("to", "label").alias("label")),
-            "near-labels",
-        )
-        attempt += 1
+        labels = labels.join(merged, "label", "left").select("doc_id", F.coalesce("to", "label").alias("label"))
+        labels = stage(labels, "near-labels")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
