@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tildeflow.llm.staging import in_parts, stage
+from tildeflow.llm.staging import held_ids, in_parts, stage
 from tildeflow.llm.words import GOLDEN, mix, seed, window_hashes, word_hashes
 from tildeflow.operators.graph import components
 
@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = banded.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = stage(shared.filter("low < high").select("key"), "near-buckets")
     members = stage(banded.join(shared, "key"), "near-members")
-    sets = stage(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), words), "near-sets")
+    candidates = held_ids(members.select("doc_id").distinct(), "near-candidates")
+    sets = stage(shingle_sets(docs.join(candidates, "doc_id", "left_semi"), words), "near-sets")
     labels = _labels(members, sets, percent)
     named = rows.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "first").alias("component_id")

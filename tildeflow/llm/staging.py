@@ -6,10 +6,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tildeflow.session import new_work_dir
 
 
+# Rows of a table of ids that every executor can hold: at 16 bytes each, 64 MB.
+HELD_ROWS = 4_000_000
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
 
@@ -25,3 +30,12 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+
+
+def held_ids(ids: DataFrame, purpose: str) -> DataFrame:
+    """A stored one-column table of ids to join texts with.
+
+    Up to ``HELD_ROWS`` ids go to every executor, so that the texts stay where they are; more are joined by shuffle.
+    """
+    ids = stage(ids, purpose)
+    return F.broadcast(ids) if ids.count() <= HELD_ROWS else ids
