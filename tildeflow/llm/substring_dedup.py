@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tildeflow.llm.staging import in_parts, stage
-from tildeflow.llm.words import mix, run_hashes, window_hashes, word_hashes
+from tildeflow.llm.words import count_words, mix, run_hashes, window_hashes, word_hashes
 
 WINDOW = 35
 PHRASE = 8
@@ -91,7 +91,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, words, removed = [], [], []
         for text, hits in zip(batch["text"], batch["hits"]):
             text = text.as_py()
-            words.append(len((text or b"").split()))
+            words.append(count_words(text or b""))
             whole, open_ends = _split_hits(hits.as_py())
             gone: int | None = 0
             if len(open_ends):

@@ -16,6 +16,15 @@ MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
 
 
+SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+
+
+def count_words(text: bytes) -> int:
+    """Number of words, without splitting the text."""
+    space = SPACES[np.frombuffer(b" " + text, np.uint8)]
+    return int(np.count_nonzero(space[:-1] & ~space[1:]))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values."""
     x = (x ^ (x >> np.uint64(30))) * MIX_1
