@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tildeflow.llm import jobs, mixture, near_dedup, packing, quality, substring_dedup
-from tildeflow.llm.staging import stage
+from tildeflow.llm.staging import held_ids, stage
 from tildeflow.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity of 0.8 or more."""
     copies = near_dedup.near_duplicates(docs, words=5, percent=80).filter(~F.col("kept")).select("doc_id")
-    return docs.join(stage(copies, "near-copies"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.join(held_ids(copies, "removed-copies"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
