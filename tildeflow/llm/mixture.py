@@ -42,7 +42,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` (doc_id, source, size) with source_size, target, finish and copies, how often the mix takes a row.
+    """The doc_id, source and size of ``docs`` with source_size, target, finish and copies, how often the mix takes a row.
 
     Documents are shuffled within their source.  A copy's virtual finish time is the number of its source's words
     up to and with it, divided by the source's target; a source starts again when it is used up, up to three
@@ -50,7 +50,8 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     stops within a document or so of its target.  ``finish`` is the time of a row's first copy.  The same rows and
     seed give the same mix.  Null sizes count as 0; null sources form one source; empty input gives no rows.
     """
-    rows = docs.withColumns({"size": F.coalesce("size", F.lit(0)).cast("long"), "draw_": draw("doc_id", seed=seed)})
+    size = F.coalesce("size", F.lit(0)).cast("long").alias("size")
+    rows = docs.select("doc_id", "source", size, draw("doc_id", seed=seed).alias("draw_"))
     rows = stage(rows, "sized-rows")
     targets = stage(source_targets(rows).select(F.struct("source").alias("source_"), "source_size", "target"), "targets")
     queued = running_total(rows, F.col("size"), F.col("draw_"), ["doc_id", "size"], ["source"]).drop("total")

@@ -119,12 +119,13 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of documents ``one`` and ``other`` whose full sets are similar enough."""
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    pairs = pairs.select("*", F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
-    return pairs.join(first, "a").join(second, "b").filter(
-        both * (100 + percent) >= percent * (F.size("x") + F.size("y"))
+    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    # Joining the same table twice lets Spark shuffle it once.
+    found = pairs.join(sets.alias("x"), F.col("one.doc_id") == F.col("x.doc_id")).join(
+        sets.alias("y"), F.col("other.doc_id") == F.col("y.doc_id")
+    )
+    return found.filter(
+        both * (100 + percent) >= percent * (F.size("x.shingles") + F.size("y.shingles"))
     ).select("one", "other")
 
 

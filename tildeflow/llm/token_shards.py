@@ -98,7 +98,8 @@ def training_order(
 
     placed = cut.join(parts, "part").withColumn("slot", slot(F.col("before") + F.col("number")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / slots_per_shard).cast("int"))
-    return placed.select("slot", "shard", "n_tokens", "ids").repartitionByRange("shard").sortWithinPartitions("slot")
+    ordered = placed.select("slot", "shard", "n_tokens", "ids").repartitionByRange("shard")
+    return ordered.sortWithinPartitions("shard", "slot")
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
