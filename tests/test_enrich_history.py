@@ -35,26 +35,26 @@ def excl(rel, line, appl, prod, code, end="Jan 1, 2031"):
 
 @pytest.fixture(scope="module")
 def scenario():
-    # The main scenario: four products, three patents, two exclusivities (made up for the tests).
+    # Made up for the tests: shared patents, padded keys, a hidden status in three spellings, and orphans.
     tables = {
         "releases": [release(1, "extract", day=1), release(2, "extract", day=2), release(3, "extract", day=3)],
         "product_entries": [
-            product(1, 2, "1", "1", "RX"), product(1, 3, "2", "1", "OTC"), product(1, 4, "3", "1", "RX"),
-            product(1, 5, "4", "1", "DISCN"), product(1, 6, "5", "1", "discn"), product(1, 7, "6", "1", " DISCN "),
-            product(1, 8, None, "1", "RX"), product(1, 9, "7", "1", "RX", strength=None),
+            product(1, 2, "20417", "2", "OTC"), product(1, 3, "20417", "3", "OTC"), product(1, 4, "88", "12", "discn"),
+            product(1, 5, "610", "1", " DISCN "), product(1, 6, "611", "1", "DISCN"),
+            product(1, 7, None, "1", "RX"), product(1, 9, "7", "1", "RX", strength=None),
             # Release 2: one product with 2 patents and 3 exclusivities, and a status change.
-            product(2, 2, "9", "1", "RX"), product(2, 3, "1", "1", "DISCN"),
+            product(2, 2, "9", "1", "RX"), product(2, 3, "20417", "3", "DISCN"),
             # Release 3: same product as release 2, listed twice.
             product(3, 2, "9", "1", "RX"), product(3, 3, "9", "1", "RX"),
         ],
         "patent_entries": [
-            patent(1, 2, "1", "1", "P1"), patent(1, 3, "2", "1", "P2"), patent(1, 4, "4", "1", "P3"),
-            patent(1, 5, "8", "1", "ORPHAN"), patent(1, 6, "1", None, "NULLPROD"),
+            patent(1, 2, "20417", "002", "Q7"), patent(1, 3, "20417", "3", "Q7"), patent(1, 4, "020417", "3", "Q8"),
+            patent(1, 5, "20417", "4", "UNLISTED"), patent(1, 6, "88", None, "NOPRODUCT"), patent(1, 7, "611", "1", "Q9"),
             patent(2, 2, "9", "1", "P9"), patent(2, 3, "9", "1", "P10", expiry=None),
             patent(3, 2, "9", "1", "P9", expiry="Feb 2, 2032"),
         ],
         "exclusivity_entries": [
-            excl(1, 2, "1", "1", "E1"), excl(1, 3, "3", "1", "E2"),
+            excl(1, 2, "20417", "3", "X1"), excl(1, 3, "20417", "3", "X2"), excl(1, 4, "88", "12", "X1"),
             excl(2, 2, "9", "1", "A"), excl(2, 3, "9", "1", "B"), excl(2, 4, "9", "1", "C"),
         ],
     }
@@ -63,20 +63,21 @@ def scenario():
 
 def test_gold_main_scenario(spark, scenario):
     gold = conformed.gold_view(spark, scenario).filter(F.col("release_id") == 1)
-    got = sorted((r.application_number, r.marketing_status, r.patent_number, r.exclusivity_code) for r in gold.collect())
+    got = sorted(((r.application_number, r.marketing_status, r.patent_number, r.exclusivity_code) for r in gold.collect()), key=str)
     assert got == [
-        ("000001", "RX", "P1", "E1"), ("000002", "OTC", "P2", None), ("000003", "RX", None, "E2"),
-        ("000005", "discn", None, None), ("000007", "RX", None, None),
+        ("000007", "RX", None, None), ("000088", "discn", None, "X1"), ("020417", "OTC", "Q7", "X1"),
+        ("020417", "OTC", "Q7", "X2"), ("020417", "OTC", "Q7", None), ("020417", "OTC", "Q8", "X1"),
+        ("020417", "OTC", "Q8", "X2"),
     ]
     with_disc = conformed.gold_with_discontinued(spark, scenario).filter(F.col("release_id") == 1)
-    assert with_disc.count() == 7
+    assert with_disc.count() == 9
 
 
 def test_fanout_and_flags(spark, scenario):
     gold = conformed.gold_view(spark, scenario).filter(F.col("release_id") == 2).collect()
     assert len(gold) == 2 * 3
     assert {r.is_drug_substance for r in gold} == {True} and {r.is_drug_product for r in gold} == {False}
-    bare = conformed.gold_view(spark, scenario).filter(F.col("application_number") == "000003").collect()
+    bare = conformed.gold_view(spark, scenario).filter((F.col("release_id") == 1) & (F.col("application_number") == "000088")).collect()
     assert bare[0].is_drug_substance is None and bare[0].is_delisted is None
 
 
@@ -128,11 +129,11 @@ def test_patent_history_last_expiry(spark, scenario):
 
 def test_uuid_lineage_and_diff(spark, scenario):
     lineage = [tuple(r) for r in history.product_uuid_lineage(spark, scenario).collect()]
-    assert [(r[1], r[3], r[6], r[8]) for r in lineage] == [(2, "000001", "RX", "DISCN")]
+    assert [(r[1], r[3], r[6], r[8]) for r in lineage] == [(2, "020417", "OTC", "DISCN")]
     diff = sorted((r.release_id, r.application_number, r.change) for r in history.release_product_diff(spark, scenario).collect())
-    assert (2, "000001", "status_changed") in diff and (2, "000009", "added") in diff
-    assert (2, "000002", "removed") in diff and all(d[0] != 1 for d in diff)
-    assert [d for d in diff if d[0] == 3] == [(3, "000001", "removed")]
+    assert (2, "020417", "status_changed") in diff and (2, "000009", "added") in diff
+    assert (2, "000088", "removed") in diff and all(d[0] != 1 for d in diff)
+    assert [d for d in diff if d[0] == 3] == [(3, "020417", "removed")]
 
 
 def test_extract_load_rerun_changes_nothing(spark, scenario):
@@ -144,7 +145,7 @@ def test_extract_load_rerun_changes_nothing(spark, scenario):
     assert first == second and tables_first == tables_second
     counts = {(r[0], r[1]): r[2] for r in first}
     assert counts[(1, "quarantine")] == 2 and counts[(3, "exclusivity")] == 0
-    assert counts[(1, "products")] == 8 - 1 - 1
+    assert counts[(1, "products")] == 7 - 1 - 1
 
 
 def test_applicant_name_variants(spark):

@@ -15,6 +15,8 @@ from tildeflow.functions.lines import split_fields
 from tildeflow.functions.paths import is_safe_member_path, unsafe_reason
 from tildeflow.functions.text import clean_field, pad_key, status_hint, strip_line, y_flag, yes_flag
 
+from tildeflow.operators.reports import case_fold
+
 
 def one(spark, expr, values, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
@@ -101,9 +103,36 @@ def test_unsafe_reasons(spark):
     assert one(spark, unsafe_reason, paths) == [None, "absolute", "absolute", "drive", "escapes_root", "escapes_root", None]
 
 
-def test_byte_size_settings():
-    from tildeflow.sources.tables import byte_size
+def plain_fields(line):
+    """Fields of a line by a character loop; a field that opens with a quote runs to its closing quote."""
+    fields, at = [], 0
+    while at <= len(line):
+        end = None
+        if line[at : at + 1] == '"':
+            end = at + 1
+            while (end := line.find('"', end)) >= 0 and line[end + 1 : end + 2] == '"':
+                end += 2
+        if end is None or end < 0 or line[end + 1 : end + 2] not in ("", "~"):
+            end = line.find("~", at)
+            end = len(line) if end < 0 else end
+            fields.append(line[at:end])
+            at = end + 1
+        else:
+            fields.append(line[at + 1 : end].replace('""', '"'))
+            at = end + 2
+    return fields
 
-    assert [byte_size(t) for t in ("134217728b", "128m", "128mb", "1g", "1024", "64k", "2GB")] == [
-        134217728, 134217728, 134217728, 1 << 30, 1024, 65536, 2 << 30
-    ]
+
+def test_fields_with_quotes(spark):
+    long, doubled = "x" * 100_000, '""' * 20_000
+    lines = ['~"a"~b', '~x~"y"~z', 'TRATINRO "XR"~~b', f'~"{long}"~b', f'"{doubled}"~c', '"a~b"~"c""d"~', '~~"~"', ""]
+    assert one(spark, split_fields, lines) == [plain_fields(line) for line in lines]
+
+
+def test_date_before_a_line_break(spark):
+    assert one(spark, parse_listing_date, ["Jan 1, 2020\n", " Jan 1, 2020\r\n"]) == [dt.date(2020, 1, 1)] * 2
+
+
+def test_case_folding_matches_python(spark):
+    texts = ["Straße", "ΣΊΣΥΦΟΣ", "ﬁn", "ŉ", "PLAIN text", "ẞ"]
+    assert one(spark, case_fold, texts) == [text.casefold() for text in texts]

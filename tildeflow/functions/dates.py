@@ -11,7 +11,7 @@ _WS_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in UNICODE_WHITESPACE) +
 
 # After whitespace runs become one space: a three-letter month, a day of one or
 # two digits, a comma, and a four-digit year that is not 0000, nothing else.
-_STRICT_SHAPE = r"^[A-Za-z]{3} [0-9]{1,2}, (?!0000)[0-9]{4}$"
+_STRICT_SHAPE = r"^[A-Za-z]{3} [0-9]{1,2}, (?!0000)[0-9]{4}\z"
 _FORMAT = "MMM d, yyyy"
 
 

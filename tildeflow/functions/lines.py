@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 LINE_BREAK = "\r\n|\r|\n"
 
 # One field of a '~'-delimited line: either a double-quoted run (which may hold
-# '~' and doubles '"' to escape it) or everything up to the next '~'.
-_FIELD = r'(?:^|~)("(?:[^"]|"")*"|[^~]*)'
+# '~' and doubles '"' to escape it) or everything up to the next '~'.  Each field
+# is found by the '~' before it; possessive repeats keep long fields off the stack.
+_FIELD = r'~("[^"]*+(?:""[^"]*+)*+"|[^~]*+)'
 
 
 def decode_utf8(content: Column) -> Column:
@@ -25,7 +26,7 @@ def split_lines(text: Column) -> Column:
 
 def drop_bom(text: Column) -> Column:
     """Text without a leading byte-order mark."""
-    return F.when(text.startswith("\ufeff"), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_fields(line: Column) -> Column:
@@ -36,7 +37,7 @@ def split_fields(line: Column) -> Column:
     without any quote take a plain split, which avoids the regular
     expression and the per-field unquoting.
     """
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit("~"), line), F.lit(_FIELD), 1)
     raw = F.when(line == "", F.array(F.lit(""))).otherwise(raw)
     quoted = F.transform(
         raw,

@@ -148,8 +148,9 @@ def bronze_folder_ingest(spark: SparkSession, data_dir: str, run_ts: dt.datetime
     """Append every non-blank line of each release's role files to a raw-line table; return this run's rows."""
     ts = storage.run_timestamp(run_ts)
     store = new_work_dir(spark, "raw-lines")
-    storage.append(folder_raw_lines(spark, data_dir, ts), store, ["role"])
-    stored = storage.read_stored(spark, store, raw_lines.RAW_LINE_COLUMNS)
+    lines = folder_raw_lines(spark, data_dir, ts)
+    storage.append(lines, store, ["role"])
+    stored = storage.read_stored(spark, store, raw_lines.RAW_LINE_COLUMNS, lines.schema)
     return stored.filter(F.col("ingestion_ts") == F.lit(ts))
 
 
@@ -164,8 +165,9 @@ def bronze_archive_ingest(spark: SparkSession, data_dir: str, run_ts: dt.datetim
     """Unpack each archive in memory and append the non-blank lines of its role files; return this run's rows."""
     ts = storage.run_timestamp(run_ts)
     store = new_work_dir(spark, "archive-raw-lines")
-    storage.append(archive_raw_lines(spark, data_dir, ts), store, ["role"])
-    stored = storage.read_stored(spark, store, ARCHIVE_RAW_LINE_COLUMNS)
+    lines = archive_raw_lines(spark, data_dir, ts)
+    storage.append(lines, store, ["role"])
+    stored = storage.read_stored(spark, store, ARCHIVE_RAW_LINE_COLUMNS, lines.schema)
     return stored.filter(F.col("ingestion_ts") == F.lit(ts))
 
 
@@ -382,11 +384,13 @@ def bronze_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive raw-line table without lines stored twice by repeated archive loads."""
     ts = storage.run_timestamp()
     store = new_work_dir(spark, "archive-raw-lines")
-    storage.append(archive_raw_lines(spark, data_dir, ts), store, ["role"])
-    stored = storage.read_stored(spark, store, ARCHIVE_RAW_LINE_COLUMNS)
+    lines = archive_raw_lines(spark, data_dir, ts)
+    storage.append(lines, store, ["role"])
+    stored = storage.read_stored(spark, store, ARCHIVE_RAW_LINE_COLUMNS, lines.schema)
     deduped_path = new_work_dir(spark, "archive-raw-lines-deduped")
-    storage.append(dedupe_raw_lines(stored, _archives(spark, data_dir)), deduped_path, ["role"])
-    return storage.read_stored(spark, deduped_path, BRONZE_DEDUPE_COLUMNS)
+    deduped = dedupe_raw_lines(stored, _archives(spark, data_dir))
+    storage.append(deduped, deduped_path, ["role"])
+    return storage.read_stored(spark, deduped_path, BRONZE_DEDUPE_COLUMNS, deduped.schema)
 
 
 def unsafe_archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -258,7 +258,7 @@ def conform_role_files(role_files: DataFrame, ids: Sequence[str], stage_dir: str
     )
     if stage_dir is not None:
         lines.write.mode("errorifexists").parquet(stage_dir)
-        lines = tables.spread(role_files.sparkSession.read.parquet(stage_dir), [*ids, "line_number"])
+        lines = role_files.sparkSession.read.schema(lines.schema).parquet(stage_dir)
     lines = lines.withColumn("has_type", F.array_contains("header_names", "type"))
 
     def bound(role: str, names: Sequence[str]) -> DataFrame:

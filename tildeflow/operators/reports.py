@@ -229,9 +229,23 @@ def late_rows(entries: DataFrame, nexts: DataFrame, table_name: str) -> DataFram
     )
 
 
+def _foldings() -> dict[str, str]:
+    """Lower-case characters whose full case folding is something else, such as 'ß' (ss) and final sigma."""
+    lower = {chr(c).lower() for c in range(0x110000) if not 0xD800 <= c < 0xE000}
+    return {c: c.casefold() for c in sorted(lower) if len(c) == 1 and c.casefold() != c}
+
+
 def case_fold(c: Column) -> Column:
-    """Full case folding approximated as lower(upper(text)), so 'ß' and 'SS' compare equal."""
-    return F.lower(F.upper(c))
+    """Full Unicode case folding, so 'ß' and 'SS' compare equal, and every form of sigma does."""
+    found = _foldings()
+    single = {a: b for a, b in found.items() if len(b) == 1}
+    folded = F.translate(F.lower(c), "".join(single), "".join(single.values()))
+    several = {a: b for a, b in found.items() if len(b) > 1}
+    expanded = folded
+    for a, b in several.items():
+        expanded = F.replace(expanded, F.lit(a), F.lit(b))
+    # Few texts hold a character that folds to several.
+    return F.when(folded.rlike("[" + "".join(several) + "]"), expanded).otherwise(folded)
 
 
 def search_products(products: DataFrame, term: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Raw lines are appended (a second run of the same files stores them again).
 Conformed and enriched tables are snapshots per release: writing a release
-replaces only that release's partition (dynamic partition overwrite), so
+replaces that release's partition, also when it has no rows any more (dynamic partition overwrite), so
 loads of different releases never disturb each other and a rerun of a load
 leaves the table unchanged.
 """
@@ -13,7 +13,8 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 
 def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
@@ -31,16 +32,30 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("release_id",)) -> None:
-    """Replace the partitions present in ``df``; others stay as they are."""
+# Marks the one row that stands in the snapshot of every handled release, so that
+# a snapshot without rows still replaces the one before it.
+HANDLED = "snapshot_handled"
+
+
+def replace_snapshots(df: DataFrame, path: str, releases: DataFrame) -> None:
+    """Replace the snapshots of ``releases`` (release_id) by their rows in ``df``; other releases stay as they are."""
+    handled = releases.select("release_id").distinct().withColumn(HANDLED, F.lit(True))
+    rows = df.withColumn(HANDLED, F.lit(False)).unionByName(handled, allowMissingColumns=True)
     (
-        df.write.mode("overwrite")
+        rows.hint("rebalance", "release_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy("release_id")
         .parquet(path)
     )
 
 
+def read_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of all stored snapshots, in the declared schema."""
+    stored = spark.read.schema(StructType([*schema, StructField(HANDLED, BooleanType())])).parquet(path)
+    return stored.filter(~F.col(HANDLED)).select(*schema.names)
+
+
 def read_stored(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read a stored table back with its columns in declared order.
 

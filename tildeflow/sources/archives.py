@@ -12,7 +12,10 @@ built-in Spark expressions over the emitted rows.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +34,9 @@ CORRUPT = "corrupt"
 # so one Arrow batch never approaches the 2 GiB binary-array limit.
 _FLUSH_BYTES = 64 << 20
 
+# What damaged or encrypted archives and entries raise.  Anything else, such as a lack of memory, fails the task.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError)
+
 ENTRY_SCHEMA = T.StructType(
     [
         T.StructField("archive_id", T.LongType()),
@@ -88,7 +94,7 @@ def _open_entries(with_content: bool):
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(payload))
                     infos = [info for info in archive.infolist() if not info.is_dir()]
-                except Exception:
+                except DAMAGE:
                     emit(archive_id, release_id, CORRUPT, None, None, None, None)
                     continue
                 if not infos:
@@ -99,7 +105,7 @@ def _open_entries(with_content: bool):
                     if with_content:
                         try:
                             content = archive.read(info)
-                        except Exception:
+                        except DAMAGE:
                             content = None
                         pending += 0 if content is None else len(content)
                     emit(archive_id, release_id, None, info.filename, index, info.file_size, content)

@@ -20,51 +20,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table lazily; projections and filters applied later reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def estimated_size_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a DataFrame (for a scan: the listed file sizes).
-
-    This is the statistic Spark's planner compares with its broadcast
-    threshold; reading it plans the query but runs nothing.  None where the
-    session does not expose it (Spark Connect clients).
-    """
-    jdf = getattr(df, "_jdf", None)
-    if jdf is None:
-        return None
-    return int(jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread a small scan over all cores before CPU-heavy per-row work.
-
-    A Parquet split never goes below one row group, so a table smaller than
-    one split per core can land in a handful of tasks.  Only inputs whose
-    estimated size is under (cores x split size) are spread; anything larger
-    already yields at least one split per core and is returned untouched, so
-    this adds no shuffle at scale.  The size comes from the file listing the
-    scan already holds.  Hashing on the row's lineage keeps the partitioning
-    deterministic across retries.
-    """
-    size = estimated_size_bytes(df)
-    if size is None:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if size >= cores * split:
-        return df
-    return df.repartition(cores, *keys)
-
-
-_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
-
-
-def byte_size(text: str) -> int:
-    """Bytes of a Spark size setting such as '134217728b', '128m', '128mb' or '1g' (a bare number is bytes)."""
-    value = text.strip().lower()
-    if len(value) > 2 and value.endswith("b") and value[-2] in _UNITS:
-        value = value[:-1]
-    if value and value[-1] in _UNITS:
-        return int(float(value[:-1]) * _UNITS[value[-1]])
-    return int(value)
