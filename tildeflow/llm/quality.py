@@ -109,13 +109,16 @@ def held_out(doc_id: str | Column) -> Column:
 def fit(docs: DataFrame, labels: DataFrame) -> Network:
     """Train on a bounded sample of the labelled documents that are not held out.
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1).  At most ``SAMPLE_ROWS`` documents of at
-    most ``SAMPLE_BYTES`` bytes are used, chosen by a hash of the id.  Null texts and labels are left out; without
+    ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1).  At most ``SAMPLE_ROWS`` labelled ids are
+    chosen by hash, and of their texts those of at most ``SAMPLE_BYTES`` bytes are used.  Null texts and labels are left out; without
     any labelled document the network is untrained.
     """
-    known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    texts = docs.filter(~held_out("doc_id") & (F.octet_length("text") <= SAMPLE_BYTES)).select("doc_id", "text")
-    sample = texts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_ROWS).toArrow()
+    known = labels.filter("quality in (0, 1)").filter(~held_out("doc_id"))
+    known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    texts = docs.filter(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
+    # The chosen ids are few at any size, so they go to the texts.
+    sample = texts.join(F.broadcast(chosen), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return train([t.encode() for t in sample["text"].to_pylist()], sample["quality"].to_pylist())
 
 
