@@ -81,6 +81,14 @@ def test_near_duplicates(docs, empty, rows):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_links_between_any_members_of_a_bucket(spark):
+    """One bucket of 60 documents in which only neighbours are similar: every pair must be found."""
+    sets = [(i, [i // 2 * 100 + j for j in range(20)]) for i in range(60)]
+    members = spark.createDataFrame([(7, i, 20) for i, _ in sets], "key long, doc_id long, n_shingles long")
+    labels = near_dedup._labels(members, spark.createDataFrame(sets, near_dedup.SET_SCHEMA), 85)
+    assert {r.doc_id: r.label for r in labels.collect()} == {i: i // 2 * 2 for i, _ in sets}
+
+
 def test_sketch_fills_every_coordinate():
     sets = [np.arange(1, n + 1, dtype=np.uint64) for n in (1, 3, 1000)]
     assert (near_dedup.sketch(sets, 40) != near_dedup.EMPTY).all()

@@ -9,7 +9,8 @@ coordinate ``j``, so each coordinate is certain to be filled.  A text of ``n`` s
 Linking.  Equal shingle sets collapse to one representative first.  The sketch is cut into bands; documents
 that agree on a band share a bucket.  Each bucket compares its members with one pivot, its smallest document,
 so a bucket of ``m`` near copies costs ``m`` comparisons, not ``m * m``.  Where that leaves a bucket in several
-components, members outside the pivot's component are compared with the others that could still link by size.
+components, it gets more and more pivots, until it is one component or all its members were pivots; only members
+of different components that could link by size are compared, so no link between components is missed.
 Every link is confirmed on the full sets.  With 32 bands of 5 rows, a pair at similarity 0.85 shares no bucket
 with a probability of 1e-8 (0.8: 3e-6).
 """
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tildeflow.llm.staging import held_ids, in_parts, stage
@@ -31,6 +32,8 @@ from tildeflow.operators.graph import components
 
 BANDS = 32
 ROWS = 5
+# By how much the pivots of an unfinished bucket grow with each attempt.
+MORE = 16
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 SET_SCHEMA = "doc_id long, shingles array<long>"
@@ -120,6 +123,8 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of documents ``one`` and ``other`` whose full sets are similar enough."""
     both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    ids = pairs.select(F.explode(F.array("one.doc_id", "other.doc_id")).alias("doc_id")).distinct()
+    sets = sets.join(held_ids(ids, "near-compared"), "doc_id", "left_semi")
     # Joining the same table twice lets Spark shuffle it once.
     found = pairs.join(sets.alias("x"), F.col("one.doc_id") == F.col("x.doc_id")).join(
         sets.alias("y"), F.col("other.doc_id") == F.col("y.doc_id")
@@ -129,28 +134,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("one", "other")
 
 
-def _pivot_order(attempt: int) -> Column:
-    """Which member of a bucket is its pivot: the smallest document first, then another pick for each attempt."""
-    return F.xxhash64("doc_id", "key", F.lit(attempt)) if attempt else F.col("doc_id")
-
-
 def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component label of each document that shares a bucket: (doc_id, label).
 
-    A bucket whose members are still in several components gets a new pivot until an attempt adds no link.
+    ``members`` has key, doc_id and n_shingles.  Buckets whose members all have one label are finished and left out
+    of later attempts; the others get ``MORE`` times as many pivots, until every member of every open bucket was one.
     """
     labels = stage(members.select("doc_id", F.col("doc_id").alias("label")).distinct(), "near-labels")
     compared = None
     for attempt in itertools.count():
+        pivots = MORE**attempt
         known = stage(members.join(labels, "doc_id"), "near-members")
-        member = F.struct("doc_id", "label", "n_shingles")
-        pivots = known.groupBy("key").agg(
+        buckets = known.groupBy("key").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min_by(member, _pivot_order(attempt)).alias("pivot"),
+            F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"),
         )
-        pivots = stage(pivots.filter("low < high").select("key", "pivot"), "near-pivots")
+        buckets = stage(buckets.filter("low < high").select("key", "first", "n"), "near-buckets")
+        largest = buckets.agg(F.max("n")).first()[0]
+        if largest is None:
+            return labels
+        members = known.join(buckets, "key").select("key", "doc_id", "n_shingles")
+        chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("n") / pivots)) == 0 if attempt else F.col("doc_id") == F.col("first")
+        member = F.struct("doc_id", "label", "n_shingles")
+        picked = known.join(buckets, "key").filter(chosen).select("key", member.alias("pivot"))
         sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
-        pairs = known.join(pivots, "key").filter(
+        pairs = known.join(picked, "key").filter(
             (F.col("label") != F.col("pivot.label")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         )
         pairs = pairs.select(F.least(member, "pivot").alias("one"), F.greatest(member, "pivot").alias("other")).distinct()
@@ -159,13 +167,14 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = pairs.join(compared, "pair", "left_anti")
         pairs = stage(pairs, "near-pairs")
         links = stage(_confirmed(pairs, sets, percent), "near-links")
-        if links.isEmpty():
+        if not links.isEmpty():
+            merged = components(links.select(F.col("one.label").alias("a"), F.col("other.label").alias("b")))
+            merged = stage(merged.select(F.col("node").alias("label"), F.col("label").alias("to")), "near-merged")
+            labels = labels.join(merged, "label", "left").select("doc_id", F.coalesce("to", "label").alias("label"))
+            labels = stage(labels, "near-labels")
+        if largest <= pivots:
             return labels
         compared = pairs.select("pair") if compared is None else compared.unionByName(pairs.select("pair"))
-        merged = components(links.select(F.col("one.label").alias("a"), F.col("other.label").alias("b")))
-        merged = stage(merged.select(F.col("node").alias("label"), F.col("label").alias("to")), "near-merged")
-        labels = labels.join(merged, "label", "left").select("doc_id", F.coalesce("to", "label").alias("label"))
-        labels = stage(labels, "near-labels")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
