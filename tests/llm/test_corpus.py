@@ -84,11 +84,23 @@ def test_near_duplicates(docs, empty, rows):
 def test_links_between_any_members_of_a_bucket(spark):
     """One bucket of 60 documents in which only neighbours are similar: every pair must be found."""
     sets = [(i, [i // 2 * 100 + j for j in range(20)]) for i in range(60)]
-    members = spark.createDataFrame([(7, i, 20) for i, _ in sets], "key long, doc_id long, n_shingles long")
+    schema = "key long, doc_id long, n_shingles long, bits array<long>"
+    members = spark.createDataFrame([(7, i, 20, [0] * 6) for i, _ in sets], schema)
     labels = near_dedup._labels(members, spark.createDataFrame(sets, near_dedup.SET_SCHEMA), 85)
     assert {r.doc_id: r.label for r in labels.collect()} == {i: i // 2 * 2 for i, _ in sets}
 
 
+def test_sketch_bits_let_similar_sets_pass(spark):
+    draw = np.random.default_rng(1)
+    shared, own = (draw.integers(1, 1 << 62, (200, n), np.uint64) for n in (85, 30))
+    pairs = [np.concatenate([shared, own[:, i : i + 15]], axis=1)[:, : 85 + n] for i, n in ((0, 8), (15, 7))]
+    a, b = (near_dedup.kept_bits(near_dedup.sketch(list(sets), 160)).tolist() for sets in pairs)
+    similar = spark.createDataFrame(list(zip(a, b)), "a array<long>, b array<long>")
+    others = spark.createDataFrame(list(zip(a, b[1:])), "a array<long>, b array<long>")
+    assert similar.filter(near_dedup.may_link("a", "b", 85)).count() == 200
+    assert others.filter(near_dedup.may_link("a", "b", 85)).count() == 0
+
+
 def test_sketch_fills_every_coordinate():
     sets = [np.arange(1, n + 1, dtype=np.uint64) for n in (1, 3, 1000)]
     assert (near_dedup.sketch(sets, 40) != near_dedup.EMPTY).all()

@@ -10,7 +10,7 @@ Linking.  Equal shingle sets collapse to one representative first.  The sketch i
 that agree on a band share a bucket.  Each bucket compares its members with one pivot, its smallest document,
 so a bucket of ``m`` near copies costs ``m`` comparisons, not ``m * m``.  Where that leaves a bucket in several
 components, it gets more and more pivots, until it is one component or all its members were pivots; only members
-of different components that could link by size are compared, so no link between components is missed.
+of different components whose sizes and sketches allow a link are compared, so no link between components is missed.
 Every link is confirmed on the full sets.  With 32 bands of 5 rows, a pair at similarity 0.85 shares no bucket
 with a probability of 1e-8 (0.8: 3e-6).
 """
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tildeflow.llm.staging import held_ids, in_parts, stage
@@ -34,8 +34,11 @@ BANDS = 32
 ROWS = 5
 # By how much the pivots of an unfinished bucket grow with each attempt.
 MORE = 16
+# Bits of each coordinate that are kept to compare whole sketches, and the 64-bit numbers that hold one of them.
+KEPT_BITS = 2
+NUMBERS = -(-BANDS * ROWS // 64)
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, bits array<long>"
 SET_SCHEMA = "doc_id long, shingles array<long>"
 # Texts sketched together; bounds the memory of one step.
 TOGETHER_BYTES = 4_000_000
@@ -74,6 +77,29 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def kept_bits(sketches: np.ndarray) -> np.ndarray:
+    """The lowest bits of all coordinates of each sketch: first the last bit of each, then the one before it."""
+    out = np.zeros((len(sketches), KEPT_BITS, NUMBERS * 64), bool)
+    for bit in range(KEPT_BITS):
+        out[:, bit, : sketches.shape[1]] = sketches >> np.uint64(bit) & np.uint64(1)
+    return np.packbits(out.reshape(len(sketches), -1), axis=1).view(np.int64)
+
+
+def may_link(a: str, b: str, percent: int) -> Column:
+    """False for sketches that differ in more coordinates than a pair of ``percent`` similarity ever would.
+
+    Such a pair is expected to differ in ``mean`` coordinates; six standard deviations more have a chance of 1e-7.
+    """
+    mean = BANDS * ROWS * (1 - percent / 100) * (1 - 0.5**KEPT_BITS)
+    differ = F.lit(0)
+    for n in range(NUMBERS):
+        either = F.lit(0).cast("long")
+        for at in range(n, KEPT_BITS * NUMBERS, NUMBERS):
+            either = either.bitwiseOR(F.col(a)[at].bitwiseXOR(F.col(b)[at]))
+        differ = differ + F.bit_count(either)
+    return differ <= mean + 6 * mean**0.5
+
+
 def _sketch_batch(batch: pa.RecordBatch, words: int) -> Iterator[pa.RecordBatch]:
     ids, texts = batch.column(0), batch.column(1)
     start, held, sets = 0, 0, []
@@ -83,21 +109,23 @@ def _sketch_batch(batch: pa.RecordBatch, words: int) -> Iterator[pa.RecordBatch]
         held += len(text or b"")
         if held >= TOGETHER_BYTES or at == len(texts) - 1:
             full = [s for s in sets if len(s)]
-            keys = iter(band_keys(sketch(full, BANDS * ROWS)).tolist() if full else ())
+            drawn = sketch(full, BANDS * ROWS)
+            keys, bits = iter(band_keys(drawn).tolist()), iter(kept_bits(drawn).tolist())
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.slice(start, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                    pa.array([next(bits) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_key", "bands"],
+                ["doc_id", "n_shingles", "set_key", "bands", "bits"],
             )
             start, held, sets = at + 1, 0, []
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Set size, set digest and band keys of each document (doc_id, text)."""
+    """Set size, set digest, band keys and sketch bits of each document (doc_id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +165,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component label of each document that shares a bucket: (doc_id, label).
 
-    ``members`` has key, doc_id and n_shingles.  Buckets whose members all have one label are finished and left out
+    ``members`` has key, doc_id, n_shingles and bits.  Buckets whose members all have one label are finished and left out
     of later attempts; the others get ``MORE`` times as many pivots, until every member of every open bucket was one.
     """
     labels = stage(members.select("doc_id", F.col("doc_id").alias("label")).distinct(), "near-labels")
@@ -153,14 +181,14 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         largest = buckets.agg(F.max("n")).first()[0]
         if largest is None:
             return labels
-        members = known.join(buckets, "key").select("key", "doc_id", "n_shingles")
+        members = known.join(buckets, "key").select("key", "doc_id", "n_shingles", "bits")
         chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("n") / pivots)) == 0 if attempt else F.col("doc_id") == F.col("first")
         member = F.struct("doc_id", "label", "n_shingles")
-        picked = known.join(buckets, "key").filter(chosen).select("key", member.alias("pivot"))
+        picked = known.join(buckets, "key").filter(chosen).select("key", member.alias("pivot"), F.col("bits").alias("pivot_bits"))
         sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
         pairs = known.join(picked, "key").filter(
             (F.col("label") != F.col("pivot.label")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        )
+        ).filter(may_link("bits", "pivot_bits", percent))
         pairs = pairs.select(F.least(member, "pivot").alias("one"), F.greatest(member, "pivot").alias("other")).distinct()
         pairs = pairs.withColumn("pair", F.struct("one.doc_id", F.col("other.doc_id").alias("other_id")))
         if compared is not None:
@@ -193,13 +221,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     copies = sketched.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")
     )
-    copies = stage(copies.filter("n > 1 and first is not null").select("set_key", "first"), "near-copies")
+    copies = held_ids(copies.filter("n > 1 and first is not null").select("set_key", "first"), "near-copies")
     rows = sketched.join(copies, "set_key", "left").withColumn("first", F.coalesce("first", "doc_id"))
     banded = rows.filter("doc_id = first").select("doc_id", "n_shingles", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = stage(shared.filter("low < high").select("key"), "near-buckets")
+    shared = held_ids(shared.filter("low < high").select("key"), "near-buckets")
     members = stage(banded.join(shared, "key"), "near-members")
     candidates = held_ids(members.select("doc_id").distinct(), "near-candidates")
+    bits = sketched.join(candidates, "doc_id", "left_semi").select("doc_id", "n_shingles", "bits").distinct()
+    members = members.join(bits, ["doc_id", "n_shingles"])
     sets = stage(shingle_sets(docs.join(candidates, "doc_id", "left_semi"), words), "near-sets")
     labels = _labels(members, sets, percent)
     named = rows.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(

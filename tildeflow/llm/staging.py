@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tildeflow.session import new_work_dir
 
 
-# Rows of a table of ids that every executor can hold: at 16 bytes each, 64 MB.
+# Rows of a table of ids that every executor can hold: 64 MB for one number each, 300 MB for a digest and a number.
 HELD_ROWS = 4_000_000
 
 
@@ -33,9 +33,9 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.
 
 
 def held_ids(ids: DataFrame, purpose: str) -> DataFrame:
-    """A stored one-column table of ids to join texts with.
+    """A stored narrow table of ids, keys or digests to join a large table with.
 
-    Up to ``HELD_ROWS`` ids go to every executor, so that the texts stay where they are; more are joined by shuffle.
+    Up to ``HELD_ROWS`` rows go to every executor, so that the large table stays where it is; more are joined by shuffle.
     """
     ids = stage(ids, purpose)
     return F.broadcast(ids) if ids.count() <= HELD_ROWS else ids
