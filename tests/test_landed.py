@@ -265,3 +265,50 @@ def test_skipped_inputs(spark, folder):
                      ("archive", a, 2, "unsafe_escapes_root"), ("archive", a, 3, "unsafe_absolute")]
     expected += [("archive", 104, None, "archive_corrupt"), ("archive", 105, None, "archive_missing")]
     assert got == sorted(expected, key=lambda t: (t[0], t[1], -1 if t[2] is None else t[2], t[3]))
+
+
+def test_damaged_encoding(spark, folder):
+    got = landed.encoding_damage_report(spark, folder["dir"]).collect()
+    assert [(r.release_id, r.line_number, r.bad_chars) for r in got] == [(1, 8, 1)]
+
+
+def test_files_to_enriched_view(spark, folder):
+    assert landed.silver_exclusivity_from_files(spark, folder["dir"]).count() == 0
+    gold = landed.gold_view_from_files(spark, folder["dir"]).collect()
+    listed = [(r.release_id, r.application_number, r.patent_number) for r in gold if r.patent_number]
+    assert listed == [(1, "001234", "P1")]
+    counts = {r.file_id: r for r in landed.bronze_silver_reconciliation(spark, folder["dir"]).collect()}
+    assert tuple(counts[12])[3:] == (3, 2, 1, 1)
+    assert tuple(counts[13])[3:] == (0, 0, 0, 0)
+
+
+@pytest.fixture(scope="module")
+def archives(spark):
+    """One archive fetched twice, and one whose product file was corrupted for the test."""
+    good = zip_bytes([("products.txt", RX), ("patent.txt", PATENT)])
+    start = 30 + len("products.txt")
+    damaged = good[:start] + bytes(b ^ 0xFF for b in good[start : start + 20]) + good[start + 20 :]
+    rows = [(1, 1, 0, good), (2, 1, 1, good), (3, 2, 0, damaged)]
+    return write_folder({
+        "releases": [release(1, "archive"), release(2, "archive")],
+        "release_archives": [
+            {"archive_id": a, "release_id": r, "archive_name": f"a{a}.zip", "fetched_at": T0.replace(hour=h), "payload": p}
+            for a, r, h, p in rows
+        ],
+    })
+
+
+def test_damaged_entry_is_reported(spark, archives):
+    got = landed.skipped_inputs_report(spark, archives).collect()
+    assert [(r.object_id, r.path, r.reason) for r in got] == [(3, "products.txt", "damaged")]
+    assert landed.unreadable_archives(spark, archives).count() == 0
+
+
+def test_archive_fetched_twice(spark, archives):
+    assert [tuple(r)[:3] for r in landed.duplicate_archives(spark, archives).collect()] == [(2, 1, 1)]
+    lines = landed.bronze_archive_ingest(spark, archives).groupBy("archive_id").count().collect()
+    assert sorted(map(tuple, lines)) == [(1, 5), (2, 5), (3, 3)]
+    kept = landed.bronze_dedupe(spark, archives).groupBy("archive_id").count().collect()
+    assert sorted(map(tuple, kept)) == [(1, 5), (3, 3)]
+    manifest = landed.release_manifest(spark, archives).orderBy("object_id").first()
+    assert tuple(manifest) == ("archive", 1, 1, 2, len(RX) + len(PATENT), 2, 0, True)

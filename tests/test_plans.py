@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tildeflow.jobs import conformed
-from tildeflow.operators import enrich
+from tildeflow.operators import enrich, reports
 
 
 def _final_plan(df) -> str:
@@ -16,6 +16,7 @@ def _final_plan(df) -> str:
 
 def test_hot_product_key_is_split(spark):
     conf = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000000",
@@ -55,7 +56,10 @@ def test_hot_product_key_is_split(spark):
         )
         gold = enrich.enrich(products, patents, exclusivity).filter(F.rand(1) < 1e-9)
         plan = _final_plan(gold)
-        assert plan.count("SortMergeJoin(skew=true)") == 2, plan
+        assert plan.count("SortMergeJoin(skew=true)") == 1, plan
+        orphans = reports.orphans(patents, products, ["patent_number"]).filter(F.rand(1) < 1e-9)
+        plan = _final_plan(orphans)
+        assert plan.count("SortMergeJoin(skew=true)") == 1, plan
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)

@@ -67,10 +67,11 @@ def test_completeness_stream(spark, folder):
     root = new_work_dir(spark, "t-complete")
     job = CompletenessStream(spark, f"{root}/job")
     land(files, f"{root}/landing", ["modified_at"], 4, [1])
-    job.run(f"{root}/landing/*", files.schema, releases)
+    job.run(f"{root}/landing/*", files.schema)
     first = spark_rows(job.table(releases))
+    assert job.table(releases.limit(0)).count() == 0
     land(files, f"{root}/landing", ["modified_at"], 4, [2, 3, 4])
-    job.run(f"{root}/landing/*", files.schema, releases)
+    job.run(f"{root}/landing/*", files.schema)
     batch = landed.release_completeness(spark, folder).filter(F.col("delivery") == "folder")
     assert spark_rows(job.table(releases)) == spark_rows(batch)
     assert first != spark_rows(batch)
@@ -83,10 +84,13 @@ def test_patent_listing_stream(spark, folder):
     job = PatentListingStream(spark, f"{root}/job")
     order = ["extracted_at", "release_id", "line_no"]
     land(entries, f"{root}/landing", order, 5, [1, 2, 3])
-    job.run(f"{root}/landing/*", entries.schema, releases)
+    job.run(f"{root}/landing/*", entries.schema)
     land(entries, f"{root}/landing", order, 5, [4, 5])
-    job.run(f"{root}/landing/*", entries.schema, releases)
-    got = job.table()
+    job.run(f"{root}/landing/*", entries.schema)
+    assert job.table(releases.limit(0)).count() == 0
+    got = job.table(releases)
+    stored = spark.read.parquet(job.updates_dir).drop("batch_id")
+    assert stored.count() == stored.distinct().count()
     key = ["registry", "application_number", "product_number", "patent_number"]
     assert got.count() == got.select(*key).distinct().count()
     patents = conformed.silver_patents(spark, folder).filter(F.col("product_number").isNotNull())

@@ -411,8 +411,9 @@ def skipped_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Reasons: 'unreadable' (a file without content), 'unsafe_<why>' (an entry
     whose path leaves the archive root), 'superseded' (a role file name that
     lost to a later copy, or split product files when products.txt is
-    present), 'no_role' (any other name), and 'archive_missing' or
-    'archive_corrupt' for whole archives.
+    present), 'no_role' (any other name), 'damaged' (an archive entry with a
+    role that cannot be unpacked), and 'archive_missing' or 'archive_corrupt'
+    for whole archives.
     """
     # Loose files have no member index; -1 stands in so the key has no nulls.
     entry = F.coalesce(F.col("member_index"), F.lit(-1)).alias("entry")
@@ -445,9 +446,21 @@ def skipped_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(landed.ARCHIVE).alias("source"), F.col("archive_id").alias("object_id"), "member_index", "release_id",
         F.col("member_path").alias("path"), F.concat(F.lit("unsafe_"), "reason").alias("reason"),
     )
+    archive_roles = roles.filter(F.col("source") == landed.ARCHIVE).select(
+        F.col("object_id").alias("archive_id"), F.col("entry").alias("member_index")
+    )
+    damaged = (
+        _safe_entries(spark, data_dir, True)
+        .filter(F.col("reason") == arc.DAMAGED)
+        .join(archive_roles, ["archive_id", "member_index"], "left_semi")
+        .select(
+            F.lit(landed.ARCHIVE).alias("source"), F.col("archive_id").alias("object_id"), "member_index", "release_id",
+            F.col("member_path").alias("path"), "reason",
+        )
+    )
     archives = unreadable_archives(spark, data_dir).select(
         F.lit(landed.ARCHIVE).alias("source"), F.col("archive_id").alias("object_id"),
         F.lit(None).cast("int").alias("member_index"), "release_id", F.col("archive_name").alias("path"),
         F.concat(F.lit("archive_"), "reason").alias("reason"),
     )
-    return without_role.unionByName(unreadable).unionByName(unsafe).unionByName(archives)
+    return without_role.unionByName(unreadable).unionByName(unsafe).unionByName(damaged).unionByName(archives)

@@ -5,14 +5,15 @@ product_number).  N matching patents and M exclusivities give
 max(N,1) x max(M,1) rows per product row; null keys never match.
 
 Skew: one application-product pair may hold a large share of all patent
-rows.  A left outer join can only split its left (product) side when the
-adaptive planner finds a skewed partition, so the product-patent step is
-written as an inner join (either side splittable) plus the products with no
-patent, found with an anti join against the distinct patent keys (partially
-aggregated before the shuffle, so a hot key ships one row per map task).  The
-second join keeps the large, skewed result on its left side, where adaptive
-skew splitting applies.  Whether a side is broadcast is left to the planner,
-which broadcasts only sides whose measured size is under the threshold.
+rows.  Adaptive execution splits such a key only in a join that reads two
+shuffles and feeds no further join on the same keys.  So the exclusivities of
+a key are gathered into an array and attached to the products first, the
+patents are joined last, and the arrays are unfolded afterwards.  The patent
+join is an inner join (either side can be split) plus the products with no
+patent, found with an anti join against the distinct patent keys; it compares
+the keys as one struct, which gives it a shuffle of its own.  Whether a side
+is broadcast is left to the planner, which broadcasts only sides whose
+measured size is under the threshold.
 """
 
 from __future__ import annotations
@@ -48,17 +49,21 @@ def _keys(scope: Sequence[str]) -> list[str]:
     return [*scope, "application_number", "product_number"]
 
 
-def attach_patents(products: DataFrame, patents: DataFrame, scope: Sequence[str] = ("release_id",)) -> DataFrame:
-    """Every product row with each matching patent of its scope, or one null-padded row."""
+def attach_patents(
+    products: DataFrame, patents: DataFrame, scope: Sequence[str] = ("release_id",), carried: Sequence[str] = ()
+) -> DataFrame:
+    """Every product row with each matching patent of its scope, or one null-padded row.
+
+    ``carried`` names further product columns to keep.
+    """
     keys = _keys(scope)
-    left = products.select(*scope, *PRODUCT_COLUMNS)
-    right = patents.select(*keys, *PATENT_ATTRS)
-    matched = left.join(right, keys, "inner")
-    patent_keys = right.select(*keys).distinct()
-    unmatched = left.join(patent_keys, keys, "left_anti").select(
+    left = products.select(F.struct(*keys).alias("key"), *scope, *PRODUCT_COLUMNS, *carried)
+    right = patents.dropna(subset=keys).select(F.struct(*keys).alias("key"), *PATENT_ATTRS)
+    matched = left.join(right, "key", "inner")
+    unmatched = left.join(right.select("key").distinct(), "key", "left_anti").select(
         *left.columns, *[F.lit(None).cast(_PATENT_TYPES[c]).alias(c) for c in PATENT_ATTRS]
     )
-    cols = [*scope, *JOINED_PATENT_COLUMNS[1:]]
+    cols = [*scope, *JOINED_PATENT_COLUMNS[1:], *carried]
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
@@ -76,8 +81,12 @@ def enrich(
     """
     if not include_discontinued:
         products = active_products(products)
-    with_patents = attach_patents(products, patents, scope)
-    right = exclusivity.select(*_keys(scope), *EXCLUSIVITY_ATTRS)
-    joined = with_patents.join(right, _keys(scope), "left")
+    keys = _keys(scope)
+    found = exclusivity.dropna(subset=keys).groupBy(*keys).agg(
+        F.collect_list(F.struct(*EXCLUSIVITY_ATTRS)).alias("exclusivities")
+    )
+    products = products.select(*scope, *PRODUCT_COLUMNS).join(found, keys, "left")
+    joined = attach_patents(products, patents, scope, ["exclusivities"])
+    joined = joined.select("*", F.inline_outer("exclusivities"))
     with_text = joined.withColumn("search_vector_text", search_text("trade_name", "ingredient"))
     return with_text.select(*scope, *GOLD_COLUMNS[1:])

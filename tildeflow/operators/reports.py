@@ -70,7 +70,8 @@ def unprotected_products(products: DataFrame, patents: DataFrame, exclusivity: D
 
 def orphans(listing: DataFrame, products: DataFrame, columns: list[str]) -> DataFrame:
     """Rows whose (release, application, product) matches no product row; null keys never match."""
-    return listing.join(product_keys(products), PRODUCT_KEY, "left_anti").select(*columns)
+    # Repeated keys on the right change nothing, and without an aggregate there a hot key of the left can be split.
+    return listing.join(products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_anti").select(*columns)
 
 
 def applicant_portfolio(products: DataFrame, patents: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ from tildeflow.functions.text import base_name
 # Reasons an archive cannot be used.
 MISSING = "missing"
 CORRUPT = "corrupt"
+# Reason a single entry of a readable archive cannot be unpacked.
+DAMAGED = "damaged"
 
 # Output batches are flushed once they hold this many bytes of entry content,
 # so one Arrow batch never approaches the 2 GiB binary-array limit.
@@ -101,14 +103,14 @@ def _open_entries(with_content: bool):
                     # A readable archive without entries still reports itself.
                     emit(archive_id, release_id, None, None, None, None, None)
                 for index, info in enumerate(infos):
-                    content = None
+                    content = reason = None
                     if with_content:
                         try:
                             content = archive.read(info)
+                            pending += len(content)
                         except DAMAGE:
-                            content = None
-                        pending += 0 if content is None else len(content)
-                    emit(archive_id, release_id, None, info.filename, index, info.file_size, content)
+                            reason = DAMAGED
+                    emit(archive_id, release_id, reason, info.filename, index, info.file_size, content)
                     if pending >= _FLUSH_BYTES:
                         yield flush()
                         pending = 0
@@ -121,7 +123,8 @@ def _open_entries(with_content: bool):
 def open_archives(archives: DataFrame, with_content: bool = False) -> DataFrame:
     """One row per file entry of each readable archive, plus one status row per other archive.
 
-    Columns: archive_id, release_id, reason ('missing', 'corrupt' or null),
+    Columns: archive_id, release_id, reason ('missing', 'corrupt' or null; with
+    ``with_content`` also 'damaged', for an entry that cannot be unpacked),
     member_path (null on status rows), member_index (0-based among file
     entries, in archive order), size_bytes (unpacked) and content (unpacked
     bytes when ``with_content``, else null).  A readable archive without
@@ -139,7 +142,7 @@ def members(opened: DataFrame) -> DataFrame:
 
 def unreadable(opened: DataFrame) -> DataFrame:
     """Status rows of archives that are missing or cannot be opened."""
-    return opened.filter(F.col("reason").isNotNull()).select("archive_id", "release_id", "reason")
+    return opened.filter(F.col("reason").isNotNull() & F.col("member_path").isNull()).select("archive_id", "release_id", "reason")
 
 
 def safe_members(entries: DataFrame) -> DataFrame:

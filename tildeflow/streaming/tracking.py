@@ -46,13 +46,11 @@ class CompletenessStream:
     def checkpoint_dir(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def run(self, landing_dir: str, schema, releases: DataFrame, files_per_batch: int = 1) -> None:
-        folder = releases.filter(F.col("delivery") == landed.FOLDER).select("release_id")
+    def run(self, landing_dir: str, schema, files_per_batch: int = 1) -> None:
         files = common.read_landing(self.spark, landing_dir, schema, files_per_batch)
         name = F.lower(base_name("file_path"))
         flags = (
-            files.join(folder, "release_id", "left_semi")
-            .groupBy("release_id")
+            files.groupBy("release_id")
             .agg(
                 F.max(name.isin(*PRODUCT_NAMES)).alias("p"),
                 F.max(name == landed.PATENT_FILE).alias("t"),
@@ -87,18 +85,16 @@ class CompletenessStream:
         return joined.withColumn("status", status)
 
 
-LISTING = ["registry", "application_number", "product_number", "patent_number"]
+PATENT = ["application_number", "product_number", "patent_number"]
+LISTING = ["registry", *PATENT]
 
 LISTING_SCHEMA = T.StructType(
     [
-        T.StructField("registry", T.StringType()),
+        T.StructField("release_id", T.LongType()),
         T.StructField("application_number", T.StringType()),
         T.StructField("product_number", T.StringType()),
         T.StructField("patent_number", T.StringType()),
-        T.StructField("first", T.StructType([
-            T.StructField("extracted_at", T.TimestampType()),
-            T.StructField("release_id", T.LongType()),
-        ])),
+        T.StructField("extracted_at", T.TimestampType()),
     ]
 )
 
@@ -116,23 +112,32 @@ class PatentListingStream:
     def checkpoint_dir(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def run(self, landing_dir: str, schema, releases: DataFrame, files_per_batch: int = 1) -> None:
+    def run(self, landing_dir: str, schema, files_per_batch: int = 1) -> None:
         entries = common.read_landing(self.spark, landing_dir, schema, files_per_batch)
         conformed = conform.conform_patents(entries, ("release_id", "extracted_at"))
-        listed = conformed.filter(F.col("product_number").isNotNull()).join(
-            releases.select("release_id", "registry"), "release_id"
+        # The time of the batch tells whether this batch brought the earliest row; only then is it stored.
+        first = (
+            conformed.filter(F.col("product_number").isNotNull())
+            .withColumn("batch", F.current_timestamp())
+            .groupBy("release_id", *PATENT)
+            .agg(F.min(F.struct("extracted_at", "batch")).alias("first"))
+            .filter(F.col("first.batch") == F.current_timestamp())
+            .select("release_id", *PATENT, "first.extracted_at")
         )
-        first = listed.groupBy(*LISTING).agg(F.min(F.struct("extracted_at", "release_id")).alias("first"))
 
         def store(batch: DataFrame, batch_id: int) -> None:
             common.write_batch(batch, self.updates_dir, batch_id)
 
         common.run_available(first, self.checkpoint_dir, sink=store, output_mode="update")
 
-    def table(self) -> DataFrame:
-        """One row per listing with its earliest extraction time and that row's release."""
+    def table(self, releases: DataFrame) -> DataFrame:
+        """One row per listing with its earliest extraction time and that row's release.
+
+        Listings of a release that is not yet in ``releases`` appear once it is.
+        """
         updates = common.read_batches(self.spark, self.updates_dir, LISTING_SCHEMA)
-        first = updates.groupBy(*LISTING).agg(F.min("first").alias("first"))
+        listed = updates.join(releases.select("release_id", "registry"), "release_id")
+        first = listed.groupBy(*LISTING).agg(F.min(F.struct("extracted_at", "release_id")).alias("first"))
         return first.select(
             *LISTING,
             F.col("first.release_id").alias("first_release_id"),
