@@ -33,7 +33,7 @@ from tildeflow.operators.graph import components
 BANDS = 32
 ROWS = 5
 # By how much the pivots of an unfinished bucket grow with each attempt.
-MORE = 16
+MORE = 64
 # Bits of each coordinate that are kept to compare whole sketches, and the 64-bit numbers that hold one of them.
 KEPT_BITS = 2
 NUMBERS = -(-BANDS * ROWS // 64)
@@ -165,11 +165,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component label of each document that shares a bucket: (doc_id, label).
 
-    ``members`` has key, doc_id, n_shingles and bits.  Buckets whose members all have one label are finished and left out
-    of later attempts; the others get ``MORE`` times as many pivots, until every member of every open bucket was one.
+    ``members`` has key, doc_id, n_shingles and bits.  Buckets whose members all have one label, or have all met, are
+    finished and left out of later attempts; the others get ``MORE`` times as many pivots, until none is left.
     """
     labels = stage(members.select("doc_id", F.col("doc_id").alias("label")).distinct(), "near-labels")
     compared = None
+    # Buckets of up to this size have had all their members compared.
+    finished = 0
     for attempt in itertools.count():
         pivots = MORE**attempt
         known = stage(members.join(labels, "doc_id"), "near-members")
@@ -177,15 +179,17 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             F.min("label").alias("low"), F.max("label").alias("high"),
             F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"),
         )
-        buckets = stage(buckets.filter("low < high").select("key", "first", "n"), "near-buckets")
+        buckets = stage(buckets.filter((F.col("low") < F.col("high")) & (F.col("n") > finished)).select("key", "first", "n"), "near-buckets")
         largest = buckets.agg(F.max("n")).first()[0]
         if largest is None:
             return labels
         members = known.join(buckets, "key").select("key", "doc_id", "n_shingles", "bits")
         chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("n") / pivots)) == 0 if attempt else F.col("doc_id") == F.col("first")
-        member = F.struct("doc_id", "label", "n_shingles")
-        picked = known.join(buckets, "key").filter(chosen).select("key", member.alias("pivot"), F.col("bits").alias("pivot_bits"))
-        sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
+        member = F.struct("doc_id", "label")
+        picked = known.join(buckets, "key").filter(chosen).select(
+            "key", member.alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("bits").alias("pivot_bits")
+        )
+        sizes = F.col("n_shingles"), F.col("pivot_size")
         pairs = known.join(picked, "key").filter(
             (F.col("label") != F.col("pivot.label")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         ).filter(may_link("bits", "pivot_bits", percent))
@@ -200,7 +204,9 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             merged = stage(merged.select(F.col("node").alias("label"), F.col("label").alias("to")), "near-merged")
             labels = labels.join(merged, "label", "left").select("doc_id", F.coalesce("to", "label").alias("label"))
             labels = stage(labels, "near-labels")
-        if largest <= pivots:
+        # One pivot meets the only other member of a bucket of two.
+        finished = max(2, pivots)
+        if largest <= finished:
             return labels
         compared = pairs.select("pair") if compared is None else compared.unionByName(pairs.select("pair"))
 
