@@ -41,6 +41,9 @@ CASES = [
     (RJ.delisted_patents, R.DELISTED_PATENTS_SQL),
     (RJ.latest_gold_per_registry, R.LATEST_GOLD_PER_REGISTRY_SQL),
     (RJ.applicant_name_variants, R.APPLICANT_NAME_VARIANTS_SQL),
+    (RJ.protection_end_changes, R.PROTECTION_END_CHANGES_SQL),
+    (RJ.use_patent_only_products, R.USE_PATENT_ONLY_PRODUCTS_SQL),
+    (RJ.field_profile, R.FIELD_PROFILE_SQL),
     (HJ.release_product_diff, R.RELEASE_PRODUCT_DIFF_SQL),
     (HJ.product_uuid_lineage, R.PRODUCT_UUID_LINEAGE_SQL),
     (HJ.product_history_upsert, R.PRODUCT_HISTORY_UPSERT_SQL),

@@ -403,3 +403,46 @@ SELECT * FROM (
   UNION ALL
   SELECT release_id, 'full', full_name, count(DISTINCT short) FROM named GROUP BY ALL)
 WHERE variants >= 2"""
+
+PROTECTION_END_CHANGES_SQL = f"""{_CONFORMED}, {_PAIRS},
+gold AS (SELECT p.release_id, p.application_number, p.product_number, t.patent_number, x.exclusivity_code,
+    greatest(t.patent_expiry_date, x.exclusivity_end_date) AS protected_to
+  FROM products p LEFT JOIN patents t USING (release_id, application_number, product_number)
+  LEFT JOIN exclusivity x USING (release_id, application_number, product_number) WHERE p.marketing_status <> 'DISCN'),
+ends AS (SELECT release_id, application_number, product_number, max(protected_to) AS protected_to,
+    coalesce(list(DISTINCT patent_number) FILTER (patent_number IS NOT NULL), []) AS numbers,
+    coalesce(list(DISTINCT exclusivity_code) FILTER (exclusivity_code IS NOT NULL), []) AS codes
+  FROM gold GROUP BY ALL)
+SELECT r.registry, r.release_id, r.previous_release_id, c.application_number, c.product_number,
+  v.protected_to AS previous_end, c.protected_to AS current_end,
+  date_diff('day', v.protected_to, c.protected_to) AS days_moved,
+  len(list_filter(c.numbers, lambda n: NOT list_contains(v.numbers, n))) AS added_patents,
+  len(list_filter(c.codes, lambda n: NOT list_contains(v.codes, n))) AS added_exclusivities
+FROM pairs r JOIN ends c ON c.release_id = r.release_id JOIN ends v ON v.release_id = r.previous_release_id
+  AND v.application_number = c.application_number AND v.product_number = c.product_number
+WHERE v.protected_to IS DISTINCT FROM c.protected_to"""
+
+USE_PATENT_ONLY_PRODUCTS_SQL = f"""{_CONFORMED},
+live AS (SELECT t.* FROM patents t JOIN releases r USING (release_id)
+  WHERE (t.patent_expiry_date IS NULL OR t.patent_expiry_date >= CAST(r.published_at AS DATE))
+    AND (t.release_id, t.application_number, t.product_number) IN
+      (SELECT (release_id, application_number, product_number) FROM products WHERE marketing_status <> 'DISCN'))
+SELECT release_id, application_number, product_number, count(DISTINCT patent_number) AS patents,
+  string_agg(DISTINCT nullif(patent_use_code, ''), ',' ORDER BY nullif(patent_use_code, '')) AS use_codes,
+  max(patent_expiry_date) AS last_expiry
+FROM live GROUP BY ALL
+HAVING NOT bool_or(is_drug_substance OR is_drug_product)
+  AND count(DISTINCT patent_number) = count(DISTINCT patent_number) FILTER (patent_use_code <> '')"""
+
+
+def _profile(table: str) -> str:
+    code = f"nullif(trim(value, {_WS}), '')"
+    return f"""SELECT '{table}' AS table_name, release_id, field, count(*) AS rows, count(*) - count(value) AS nulls,
+  count(*) FILTER (value IS NOT NULL AND {code} IS NULL) AS blanks, count(DISTINCT value) AS distinct_values,
+  max(length(value)) AS max_length, coalesce(bool_and(regexp_full_match({code}, '[0-9]+')), false) AS all_digits,
+  count(*) FILTER (regexp_full_match({code}, '0[0-9]+')) AS zero_led
+FROM {table} UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (release_id, source_file, line_no, extracted_at))))
+GROUP BY ALL"""
+
+
+FIELD_PROFILE_SQL = " UNION ALL ".join(map(_profile, ["product_entries", "patent_entries", "exclusivity_entries"]))

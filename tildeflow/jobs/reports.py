@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tildeflow.jobs.conformed import Conformed, Extracts
-from tildeflow.operators import enrich, reports
+from tildeflow.operators import enrich, protection, reports
+from tildeflow.operators.profile import field_profile as profile
 from tildeflow.sources import tables
 
 # Term used by the packaged product search; callers pass their own.
@@ -110,3 +111,26 @@ def latest_gold_per_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicant short names with several full names per release, and the reverse."""
     return reports.applicant_name_variants(Extracts.load(spark, data_dir).products)
+
+
+def protection_end_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketed products whose protection was extended or shortened since the previous extract release."""
+    c = Conformed.load(spark, data_dir)
+    releases = tables.read_table(spark, data_dir, tables.RELEASES)
+    return protection.protection_end_changes(releases, c.products, c.patents, c.exclusivity)
+
+
+def use_patent_only_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketed products that only patents on methods of use still protect."""
+    c = Conformed.load(spark, data_dir)
+    return protection.use_patent_only_products(tables.read_table(spark, data_dir, tables.RELEASES), c.products, c.patents)
+
+
+def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, distinct values, lengths and digit codes of every extract field, per release."""
+    ex, lineage = Extracts.load(spark, data_dir), ("release_id", "source_file", "line_no", "extracted_at")
+    return (
+        profile(ex.products, tables.PRODUCT_ENTRIES, lineage)
+        .unionByName(profile(ex.patents, tables.PATENT_ENTRIES, lineage))
+        .unionByName(profile(ex.exclusivity, tables.EXCLUSIVITY_ENTRIES, lineage))
+    )
