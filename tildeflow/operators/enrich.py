@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tildeflow.functions.text import search_text
@@ -32,39 +32,51 @@ PATENT_ATTRS = tuple(c for c in PATENT_COLUMNS if c not in JOIN_KEYS)
 EXCLUSIVITY_ATTRS = tuple(c for c in EXCLUSIVITY_COLUMNS if c not in JOIN_KEYS)
 
 GOLD_COLUMNS = ("release_id", *PRODUCT_COLUMNS, "search_vector_text", *PATENT_ATTRS, *EXCLUSIVITY_ATTRS)
-JOINED_PATENT_COLUMNS = ("release_id", *PRODUCT_COLUMNS, *PATENT_ATTRS)
 
-_PATENT_TYPES = {
-    "patent_number": "string",
-    "patent_expiry_date": "date",
-    "is_drug_substance": "boolean",
-    "is_drug_product": "boolean",
-    "patent_use_code": "string",
-    "is_delisted": "boolean",
-    "submission_date": "date",
-}
+# Exclusivities of a product while its patents are joined.
+GATHERED = "gathered_exclusivities"
+LISTING = "listing_key"
 
 
 def _keys(scope: Sequence[str]) -> list[str]:
     return [*scope, "application_number", "product_number"]
 
 
-def attach_patents(
-    products: DataFrame, patents: DataFrame, scope: Sequence[str] = ("release_id",), carried: Sequence[str] = ()
+def _named(columns: Sequence[str]) -> list[Column]:
+    return [F.col(f"`{c}`") for c in columns]
+
+
+def _with_patents(products: DataFrame, patents: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every product row with each matching patent row, or nulls; all columns of both sides stay."""
+    keys = _keys(scope)
+    own = [f for f in patents.schema if f.name not in keys]
+    left = products.select(F.struct(*keys).alias(LISTING), "*")
+    right = patents.dropna(subset=keys).select(F.struct(*keys).alias(LISTING), *_named([f.name for f in own]))
+    unmatched = left.join(right.select(LISTING).distinct(), LISTING, "left_anti").select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in own]
+    )
+    return left.join(right, LISTING).unionByName(unmatched).drop(LISTING)
+
+
+def join_listings(
+    products: DataFrame, patents: DataFrame, exclusivity: DataFrame, scope: Sequence[str] = ("release_id",)
 ) -> DataFrame:
-    """Every product row with each matching patent of its scope, or one null-padded row.
+    """Products with their patents and exclusivities, whatever other columns the three tables have.
 
-    ``carried`` names further product columns to keep.
+    Apart from the keys, a column name may occur in one table only.
     """
     keys = _keys(scope)
-    left = products.select(F.struct(*keys).alias("key"), *scope, *PRODUCT_COLUMNS, *carried)
-    right = patents.dropna(subset=keys).select(F.struct(*keys).alias("key"), *PATENT_ATTRS)
-    matched = left.join(right, "key", "inner")
-    unmatched = left.join(right.select("key").distinct(), "key", "left_anti").select(
-        *left.columns, *[F.lit(None).cast(_PATENT_TYPES[c]).alias(c) for c in PATENT_ATTRS]
+    own = _named([c for c in exclusivity.columns if c not in keys])
+    found = exclusivity.dropna(subset=keys).groupBy(*keys).agg(F.collect_list(F.struct(*own)).alias(GATHERED))
+    joined = _with_patents(products.join(found, keys, "left"), patents, scope)
+    return joined.select("*", F.inline_outer(GATHERED)).drop(GATHERED)
+
+
+def attach_patents(products: DataFrame, patents: DataFrame, scope: Sequence[str] = ("release_id",)) -> DataFrame:
+    """Every conformed product row with each matching patent of its scope, or one null-padded row."""
+    return _with_patents(
+        products.select(*scope, *PRODUCT_COLUMNS), patents.select(*_keys(scope), *PATENT_ATTRS), scope
     )
-    cols = [*scope, *JOINED_PATENT_COLUMNS[1:], *carried]
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
 def enrich(
@@ -82,11 +94,11 @@ def enrich(
     if not include_discontinued:
         products = active_products(products)
     keys = _keys(scope)
-    found = exclusivity.dropna(subset=keys).groupBy(*keys).agg(
-        F.collect_list(F.struct(*EXCLUSIVITY_ATTRS)).alias("exclusivities")
+    joined = join_listings(
+        products.select(*scope, *PRODUCT_COLUMNS),
+        patents.select(*keys, *PATENT_ATTRS),
+        exclusivity.select(*keys, *EXCLUSIVITY_ATTRS),
+        scope,
     )
-    products = products.select(*scope, *PRODUCT_COLUMNS).join(found, keys, "left")
-    joined = attach_patents(products, patents, scope, ["exclusivities"])
-    joined = joined.select("*", F.inline_outer("exclusivities"))
     with_text = joined.withColumn("search_vector_text", search_text("trade_name", "ingredient"))
     return with_text.select(*scope, *GOLD_COLUMNS[1:])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tildeflow.functions.identity import product_uuid
 from tildeflow.functions.text import clean_field, search_text
 from tildeflow.operators.conform import active_products
+from tildeflow.operators.contracts import DECLARED_KEYS
 from tildeflow.operators.enrich import JOIN_KEYS
 
 PRODUCT_KEY = list(JOIN_KEYS)
@@ -201,13 +202,9 @@ def key_conflicts(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
 
 
 def declared_key_conflicts(products: DataFrame, patents: DataFrame, exclusivity: DataFrame) -> DataFrame:
-    return (
-        key_conflicts(products, "products", ["product_uuid"])
-        .unionByName(key_conflicts(patents, "patents", ["application_number", "product_number", "patent_number"]))
-        .unionByName(
-            key_conflicts(exclusivity, "exclusivity", ["application_number", "product_number", "exclusivity_code"])
-        )
-    )
+    tables = {"products": products, "patents": patents, "exclusivity": exclusivity}
+    found = [key_conflicts(df, name, list(DECLARED_KEYS[name])) for name, df in tables.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def next_release(releases: DataFrame) -> DataFrame:

@@ -41,6 +41,9 @@ def replace_snapshots(df: DataFrame, path: str, releases: DataFrame) -> None:
     """Replace the snapshots of ``releases`` (release_id) by their rows in ``df``; other releases stay as they are."""
     handled = releases.select("release_id").distinct().withColumn(HANDLED, F.lit(True))
     rows = df.withColumn(HANDLED, F.lit(False)).unionByName(handled, allowMissingColumns=True)
+    for field in df.schema:
+        if field.metadata:
+            rows = rows.withMetadata(field.name, field.metadata)
     (
         rows.hint("rebalance", "release_id")
         .write.mode("overwrite")
