@@ -169,6 +169,25 @@ def test_likeness_of_an_edit(spark):
     assert got[0] == got[3] == 1 and 0.9 < got[1] < 1 and got[2] == 0
 
 
+def test_long_lines_without_clause_ends_have_many_leaves(spark):
+    draw = random.Random(3)
+
+    def words(n, letters="abcdefghijklmnoprstuvw"):
+        return ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(n)]
+
+    def cut(parts, by):
+        at = len(parts) * 2 // 3
+        return by.join(parts), by.join(parts[:at] + parts[at:][::-1])
+
+    plain = words(300)
+    inserted = " ".join(plain), " ".join([*plain[:20], "more", *plain[20:]])
+    chinese = words(200, "天地玄黃宇宙洪荒日月盈昃辰宿列張")
+    pairs = [cut(plain, " "), cut(words(300), ";"), cut(chinese, "，"), cut(chinese, ""), inserted, ("", "\n"), ("", "-" * 900)]
+    one, other = fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))
+    got = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(fingerprints.likeness(one, other)).collect()]
+    assert min(got[:4]) > 0.5 and max(got[:5]) < 1 and got[4] > 0.8 and got[5:] == [1, 0], got
+
+
 def test_shards_hold_the_same_mixture(docs, empty, rows):
     got = sharding.interleaved_shards(docs, 7).collect()
     shards, sources = defaultdict(list), defaultdict(Counter)

@@ -4,6 +4,9 @@ A paragraph is a line, a section is eight paragraphs in a row, and the leaves ar
 with the punctuation and white space that ends it.  A node's digest is taken over the digests below it, so equal
 roots mean equal texts and differing branches lead to what was edited.
 
+A clause of more than a few words is cut into several leaves, so a long line has many whatever its punctuation.  A cut
+falls where the text itself has a certain letter, so the leaves after an inserted word soon agree again.
+
 The fingerprint is text: ``root|sections|paragraphs|leaves``, with the root's MD5 in full and the first eight
 hexadecimal digits of every other node.  Sections and paragraphs are separated by spaces; the leaves of a
 paragraph stand together and paragraphs are separated by spaces.
@@ -16,7 +19,12 @@ from pyspark.sql import functions as F
 
 from tildeflow.llm.staging import stage
 
-CLAUSE_END = r"(?<=[.,;:!?|]\s)"
+CLAUSE_END = r"(?<=[.,;:!?|]\s|[。，、；：！？])"
+# Up to 8 characters of a word and up to 16 of the white space and punctuation after it; longer ones count as several.
+WORD = r"(?:[^\s\p{P}]{1,8}+[\s\p{P}]{0,16}+|[\s\p{P}]{1,16}+)"
+# From 6 words on, a leaf ends after a word that ends in one of these letters, and after 16 words in any case.  The last
+# choice gives an empty line its one leaf.
+LEAF = rf"{WORD}{{6,16}}?(?<=[adnr][\s\p{{P}}]{{1,16}})|{WORD}{{1,16}}+|^$"
 SECTION_PARAGRAPHS = 8
 SLICE_ROWS = 2000
 
@@ -27,7 +35,11 @@ def _short(nodes: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; equal for equal texts only."""
-    leaves = F.transform(F.split(text, "\n"), lambda line: F.transform(F.split(line, CLAUSE_END), F.md5))
+
+    def cut(line: Column) -> Column:
+        return F.flatten(F.transform(F.split(line, CLAUSE_END), lambda clause: F.regexp_extract_all(clause, F.lit(LEAF), F.lit(0))))
+
+    leaves = F.transform(F.split(text, "\n"), lambda line: F.transform(cut(line), F.md5))
 
     def tree(found: Column) -> Column:
         paragraphs = F.transform(found, lambda clauses: F.md5(F.array_join(clauses, "")))
