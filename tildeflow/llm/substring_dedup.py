@@ -1,14 +1,13 @@
-"""Removal of long word sequences that occur more than once in a corpus, by relative Lempel-Ziv parsing.
+"""Removal of long word sequences that occur more than once in a corpus, by counting winnowed phrases.
 
 The corpus is its own reference.  Its index holds phrases of ``PHRASE`` words: of each window of ``WINDOW`` words,
 the phrase with the smallest hash.  That choice depends on the window's words alone, so equal windows anywhere
 index the same phrase, and one phrase in about fifteen words serves every window.  The index is a table
-partitioned by phrase, so a document is parsed against all reference blocks with one join.
+partitioned by phrase, so a document is compared with the whole corpus by one join.
 
-A document is parsed from left to right.  While each next phrase is in the index with the same surroundings at
-every occurrence, the factor goes on, and all its windows are repeated.  A phrase that occurs once ends it.
-Where a phrase's surroundings differ between occurrences, the factor's end lies somewhere near: only there are
-the windows themselves looked up.  The words that repeated windows cover form the duplicate spans.
+A phrase that occurs once serves no repeated window.  If a phrase has the same surroundings at every occurrence,
+all windows it serves are repeated.  Where the surroundings differ between occurrences, the windows themselves are
+counted.  The words that repeated windows cover are the ones removed.
 
 Hot phrases are counted by partial aggregation and joined between plain shuffles, which adaptive execution can
 split; occurrences are never paired with one another.
@@ -86,7 +85,7 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their repeated words; texts with an undecided factor end stay as they are, n_removed null."""
+    """Texts without their repeated words; texts with undecided windows stay as they are, n_removed null."""
     for batch in in_parts(batches):
         texts, words, removed = [], [], []
         for text, hits in zip(batch["text"], batch["hits"]):
