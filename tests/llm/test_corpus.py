@@ -259,6 +259,14 @@ def test_nearest_vectors(spark):
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    vectors = [(0, [1.0, 0.0])] + [(1, [0.9, 0.0])] * 30 + [(2, [0.5 + i / 100, 0.0]) for i in range(30)]
+    vectors += [(i, [0.4 - i / 100, 0.0]) for i in range(3, 20)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>").coalesce(1)
+    got = vector_search.top_k(table, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5] and got[1].score == int(1024 * 0.79) * 1024
+
+
 def test_quality_on_held_out_texts(spark, empty):
     draw = random.Random(2)
     rows = []

@@ -68,6 +68,9 @@ class Search:
             score[part] = np.einsum("ij,ij->i", self.vectors[query[part]], vectors[row[part]])
         good = score >= self.worst[query]
         found = np.concatenate([self.found, np.stack([query[good], score[good], ids[row[good]]])], axis=1)
+        # Repeated vectors of a query take one place, with the highest score.
+        found = found[:, np.lexsort((-found[1], found[2], found[0]))]
+        found = found[:, np.diff(found[::2], prepend=-1).any(axis=0)]
         found = found[:, np.lexsort((found[2], -found[1], found[0]))]
         first = np.searchsorted(found[0], found[0])
         place = np.arange(found.shape[1]) - first
@@ -82,7 +85,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries.  Scores are over components times
     1024, rounded down; equal scores go to the smaller vec_id.  A row is never its own result.  Rows without
     vec_id and vectors that are null or hold a null or non-finite component take no part; a repeated vec_id is
-    searched once.  Fewer candidates than ``k`` are all returned, and an empty table gives no rows.
+    one candidate, with the highest of its scores.  Fewer candidates than ``k`` are all returned, and an empty table gives no rows.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     rows = vectors.filter(F.col("vec_id").isNotNull() & finite)
@@ -112,7 +115,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         candidates.mapInArrow(search, FOUND).write.mode("append").parquet(path)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = vectors.sparkSession.read.schema(FOUND).parquet(path).distinct()
+    found = vectors.sparkSession.read.schema(FOUND).parquet(path)
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
