@@ -169,6 +169,24 @@ def test_likeness_of_an_edit(spark):
     assert got[0] == got[3] == 1 and 0.9 < got[1] < 1 and got[2] == 0
 
 
+def test_places_of_edits(spark):
+    lines = [f"line {i}" for i in range(30)]
+    changed = [*lines[:3], "new", *lines[4:20], "new", *lines[21:]]
+    cases = [
+        (lines, lines, []),
+        (lines, changed, [(3, 3), (20, 20)]),
+        (lines, [*lines[:5], "new", *lines[5:]], [(None, 5)]),
+        ([*lines[:5], "old", *lines[5:]], lines, [(5, None)]),
+        (lines, [*lines, lines[-1]], [(None, 30)]),
+        ([""], lines[:2], [(None, 0), (0, 1)]),
+    ]
+    table = spark.createDataFrame([(i, "\n".join(a), "\n".join(b)) for i, (a, b, _) in enumerate(cases)], "i int, a string, b string")
+    one, other = fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))
+    prints = table.select("i", one.alias("one"), other.alias("other"))
+    got = prints.select("i", fingerprints.edited_paragraphs(F.col("one"), F.col("other")).alias("places")).orderBy("i").collect()
+    assert [[tuple(p) for p in r.places] for r in got] == [expected for *_, expected in cases]
+
+
 def test_long_lines_without_clause_ends_have_many_leaves(spark):
     draw = random.Random(3)
 

@@ -81,6 +81,51 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(same, F.lit(1.0)).otherwise(F.transform(pair, share)[0])
 
 
+def edited_paragraphs(one: Column, other: Column) -> Column:
+    """Where two fingerprinted texts differ: an array of paragraph places, ``one`` and ``other``, counted from 0.
+
+    Sections are compared first, then the paragraphs of differing sections.  If the texts have different numbers of
+    paragraphs, those after the first difference are matched from the end, so what follows an inserted or removed
+    paragraph is not reported.  A place is null where a text has no paragraph to match.
+    """
+
+    def nodes(of: Column, level: int) -> Column:
+        return F.split(F.split(of, r"\|")[level], " ")
+
+    def differ(a: Column, b: Column) -> Column:
+        return ~a.eqNullSafe(b)
+
+    def places(pair: Column) -> Column:
+        a, b = pair["one"], pair["other"]
+        longest = F.greatest(F.size(a), F.size(b))
+
+        def edited(at: Column) -> Column:
+            section = F.floor(at / SECTION_PARAGRAPHS).cast("int")
+            sections = differ(F.get(pair["one_sections"], section), F.get(pair["other_sections"], section))
+            return sections & differ(F.get(a, at), F.get(b, at))
+
+        def from_end(at: Column, first: Column) -> Column:
+            of_one, of_other = at - longest + F.size(a), at - longest + F.size(b)
+            return F.struct(
+                F.when(of_one >= first, of_one).alias("one"), F.when(of_other >= first, of_other).alias("other")
+            )
+
+        every = F.sequence(F.lit(0), longest - 1)
+        in_place = F.filter(every, edited)
+        return F.transform(F.array(in_place), lambda found: F.when(
+            F.size(a) == F.size(b), F.transform(found, lambda at: F.struct(at.alias("one"), at.alias("other")))
+        ).otherwise(F.filter(
+            F.transform(F.filter(every, lambda at: at >= found[0]), lambda at: from_end(at, found[0])),
+            lambda at: differ(F.get(a, at["one"]), F.get(b, at["other"])) | at["one"].isNull() | at["other"].isNull(),
+        )))[0]
+
+    pair = F.struct(
+        nodes(one, 2).alias("one"), nodes(other, 2).alias("other"),
+        nodes(one, 1).alias("one_sections"), nodes(other, 1).alias("other_sections"),
+    )
+    return F.transform(F.array(pair), places)[0]
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``next``, the given columns of the document that follows by descending doc_id.
 
