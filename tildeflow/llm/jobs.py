@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tildeflow.llm import alignment
 from tildeflow.llm import fingerprints as prints
 from tildeflow.llm import mixture, near_dedup, packing, quality, sharding, substring_dedup, token_counts, token_shards
 from tildeflow.llm import vector_search
@@ -15,15 +16,16 @@ from tildeflow.sources.tables import read_table
 
 DOCUMENTS, LABELS, EMBEDDINGS = "documents", "labels", "embeddings"
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 # A score from which a document counts as of good quality.
 GOOD = 0.3
 TOKEN_LIMIT = 512
 SHARDS = 24
 
 
-def vocabulary() -> str:
-    """The tokenizer file, in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary(name: str = VOCABULARY) -> str:
+    """A tokenizer file, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +109,10 @@ def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return packing.pack(read_table(spark, data_dir, DOCUMENTS), vocabulary(), capacity=1024, end_id=2)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary go together in each document."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    found = alignment.align(docs, vocabulary(), vocabulary(PIECES), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")

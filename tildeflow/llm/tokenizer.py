@@ -67,3 +67,46 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     fast = tiktoken.Encoding("plain", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     return lambda text: exact(text) if OTHER_SCRIPTS.search(text) else fast.encode_to_numpy(text, allowed_special="all")
+
+
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of a text that each token id of a byte-level ``.json`` or of a ``.model`` file stands for."""
+    if path.endswith(".model"):
+        pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+        names = map(pieces.id_to_piece, range(pieces.get_piece_size()))
+        return [
+            bytes([int(name[1:-1], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
+            for i, name in enumerate(names)
+        ]
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    if (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+        raise ValueError(f"not a byte-level vocabulary: {path}")
+    of = _byte_of()
+    found = {i: bytes(of[c] for c in token) for token, i in spec["model"]["vocab"].items() if set(token) <= of.keys()}
+    found |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
+
+
+@functools.lru_cache(maxsize=4)
+def spaced_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Like ``encoder``, but for a space and the text, with strings of special tokens taken as plain text.
+
+    The library of ``.model`` files puts that space there itself.
+    """
+    if path.endswith(".model"):
+        return encoder(path)
+    with open(path, encoding="utf-8") as file:
+        ranks = _ranks(json.load(file))
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    library.encode_special_tokens = True
+
+    def exact(text: str) -> np.ndarray:
+        return np.asarray(library.encode(f" {text}", add_special_tokens=False).ids, np.uint32)
+
+    if ranks is None:
+        return exact
+    fast = tiktoken.Encoding("literal", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: exact(text) if OTHER_SCRIPTS.search(text) else fast.encode_to_numpy(f" {text}", disallowed_special=())
