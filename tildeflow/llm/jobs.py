@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tildeflow.llm import alignment
 from tildeflow.llm import fingerprints as prints
-from tildeflow.llm import mixture, near_dedup, packing, quality, sharding, substring_dedup, token_counts, token_shards
-from tildeflow.llm import vector_search
+from tildeflow.llm import hard_negatives, mixture, near_dedup, near_vectors, packing, quality, sharding, substring_dedup
+from tildeflow.llm import token_counts, token_shards, vector_search
 from tildeflow.session import new_work_dir
 from tildeflow.sources.tables import read_table
 
@@ -116,3 +116,15 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, DOCUMENTS)
     found = alignment.align(docs, vocabulary(), vocabulary(PIECES), digest=True)
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with every seventh vector moved to the next of ten labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, EMBEDDINGS).withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of the same label that are linked at a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, EMBEDDINGS), 0.98)
