@@ -123,28 +123,40 @@ class Shard:
         return at, self.ids[at] == ids
 
     def reached(self, queries: np.ndarray, own: np.ndarray, inside: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Query and member of each pair in range that the search comes to; ``own`` is a query's place if it is ``inside``."""
-        shape = len(queries), len(self.ids)
-        scores, opened, fresh = np.full(shape, -2, np.float32), np.zeros(shape, bool), np.zeros(shape, bool)
-        fresh[:, self.medoid] = True
-        fresh[np.flatnonzero(inside), own[inside]] = True
-        beam = max(0, shape[1] - BEAM)
-        while fresh.any():
-            row, member = np.nonzero(fresh)
-            for start in range(0, len(row), 50_000):
-                r, m = row[start : start + 50_000], member[start : start + 50_000]
-                scores[r, m] = np.einsum("ij,ij->i", queries[r], self.unit[m])
-            bar = np.minimum(np.partition(scores, beam, axis=1)[:, beam], least)
-            row, member = np.nonzero((scores >= bar[:, None]) & (scores > -2) & ~opened)
-            opened[row, member] = True
-            fresh[:] = False
-            for start in range(0, len(row), 50_000):
-                r, m = row[start : start + 50_000], member[start : start + 50_000]
-                many = self.stops[m + 1] - self.stops[m]
-                at = np.arange(many.sum()) + np.repeat(self.stops[m] - np.cumsum(many) + many, many)
-                fresh[np.repeat(r, many), self.links[at]] = True
-            fresh &= scores == -2
-        return np.nonzero(scores >= least)
+        """Query and member of each pair in range that the search comes to; ``own`` is a query's place if it is ``inside``.
+
+        A member is scored once.  The search goes on from it if it is in range or among the query's best so far; as that
+        bar only rises, a member that misses it is never looked at again.
+        """
+        seen, last = np.zeros((len(queries), len(self.ids)), bool), np.empty((len(queries), len(self.ids)), np.int32)
+        best = np.full((len(queries), BEAM), -2, np.float32)
+        row = np.repeat(np.arange(len(queries)), 2)
+        member = np.stack([np.full(len(queries), self.medoid), np.where(inside, own, self.medoid)], axis=1).ravel()
+        found = [(row[:0], member[:0])]
+        while len(row):
+            # Of repeated pairs the last one stays.
+            last.ravel()[row * len(self.ids) + member] = np.arange(len(row))
+            new = last[row, member] == np.arange(len(row))
+            row, member = row[new], member[new]
+            seen[row, member] = True
+            cuts = range(0, len(row), 50_000)
+            parts = [np.einsum("ij,ij->i", queries[row[c : c + 50_000]], self.unit[member[c : c + 50_000]]) for c in cuts]
+            scores = np.concatenate([best[0, :0], *parts])
+            many = np.bincount(row, minlength=len(queries))
+            ranked = np.full((len(queries), BEAM + many.max()), -2, np.float32)
+            ranked[:, :BEAM] = best
+            ranked[row, BEAM + np.arange(len(row)) - (np.cumsum(many) - many)[row]] = scores
+            best = np.partition(ranked, -BEAM, axis=1)[:, -BEAM:]
+            found.append((row[scores >= least], member[scores >= least]))
+            go = scores >= np.minimum(best[:, 0], least)[row]
+            row, member = row[go], member[go]
+            many = self.stops[member + 1] - self.stops[member]
+            at = np.arange(many.sum()) + np.repeat(self.stops[member] - np.cumsum(many) + many, many)
+            row, member = np.repeat(row, many), self.links[at]
+            new = ~seen.ravel()[row * len(self.ids) + member]
+            row, member = row[new], member[new]
+        row, member = (np.concatenate(f) for f in zip(*found))
+        return row, member
 
 
 def joined(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
