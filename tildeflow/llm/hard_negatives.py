@@ -128,14 +128,13 @@ def hard_negatives(
     anchors = rows.filter("anchor").select("vec_id", "label", "embedding")
     candidates = rows.select("vec_id", "label", "embedding")
 
-    def search(anchors: DataFrame, group: str, k: int, same_label: bool) -> DataFrame:
-        sides = [side.withColumn("group", F.expr(group)) for side in (anchors, candidates)]
-        return _merged(meet(*sides, ["group"], ["vec_id"], TILE, _search(k, same_label, low, high), FOUND), k)
+    def search(anchors: DataFrame, group: list[str], k: int, same_label: bool) -> DataFrame:
+        return _merged(meet(anchors, candidates, group, ["vec_id"], TILE, _search(k, same_label, low, high), FOUND), k)
 
     # The search for positives has one window without bounds.
-    best = stage(search(anchors.withColumn("bounds", F.expr("array(0L)")), "label", positives, True), "positives")
+    best = stage(search(anchors.withColumn("bounds", F.expr("array(0L)")), ["label"], positives, True), "positives")
     windows = best.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_set("score").alias("bounds"))
-    found = search(stage(anchors.join(windows, "vec_id"), "windows"), "0L", negatives, False)
+    found = search(stage(anchors.join(windows, "vec_id"), "windows"), [], negatives, False)
     best = best.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("bound"))
     return found.join(best, ["anchor_id", "bound"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"),
