@@ -8,8 +8,11 @@ import re
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.conftest import data_dir, spark_rows
 from tests.landing import T0, release, write_folder, zip_bytes
+from tildeflow.functions.paths import is_safe_member_path, stays_inside
 from tildeflow.jobs import landed
 
 # Made-up listing files for the tests.
@@ -312,3 +315,22 @@ def test_archive_fetched_twice(spark, archives):
     assert sorted(map(tuple, kept)) == [(1, 5), (3, 3)]
     manifest = landed.release_manifest(spark, archives).orderBy("object_id").first()
     assert tuple(manifest) == ("archive", 1, 1, 2, len(RX) + len(PATENT), 2, 0, True)
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd", None])
+def test_archive_roles_are_those_of_the_general_rule(spark, folder, where):
+    """Roles decided while an archive is open equal those resolved over the list of all entries."""
+    path = data_dir(where) if where else folder["dir"]
+    general = landed.resolve_roles(spark, path).filter("source = 'archive'")
+    general = general.selectExpr("object_id", "release_id", "member_index", "path", "role", "status_hint")
+    opened = landed.archive_role_files(spark, path).drop("content")
+    assert spark_rows(opened) == spark_rows(general)
+    assert landed.bronze_archive_ingest(spark, path).count() > 0
+    assert landed.archive_role_files(spark, path)._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
+def test_paths_that_leave_the_root(spark):
+    paths = ["a/b", "/a", "\\a", "C:x", "..", "a/../..", "a/../b", "./x", "a//..//b", "", "a/./../..", "é:a"]
+    rows = spark.createDataFrame([(p,) for p in paths], "path string")
+    safe = {r.path for r in rows.filter(is_safe_member_path(F.col("path"))).collect()}
+    assert {p for p in paths if stays_inside(p)} == safe

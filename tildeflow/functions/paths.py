@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +50,9 @@ def is_safe_member_path(path: Column) -> Column:
     never fall below zero.
     """
     return unsafe_reason(path).isNull()
+
+
+def stays_inside(path: str) -> bool:
+    """The rule of ``is_safe_member_path`` for one name, for tasks that open archives."""
+    steps = (-1 if part == ".." else int(part not in (".", "")) for part in path.split("/"))
+    return not re.match(r"[/\\]|[A-Za-z]:", path) and min(itertools.accumulate(steps)) >= 0

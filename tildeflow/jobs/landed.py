@@ -126,14 +126,18 @@ def folder_role_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVE_FILE_COLUMNS = ("archive_id", "release_id", "member_index", "path", "role", "status_hint", "content")
+
+
+def role_files_of(opened: DataFrame) -> DataFrame:
+    """The role files with content among the rows of opened archives, keyed by archive and entry."""
+    files = opened.filter(F.col("content").isNotNull())
+    return files.withColumn("path", F.col("member_path")).select(*ARCHIVE_FILE_COLUMNS)
+
+
 def archive_role_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Safe role entries of readable archives with content, keyed by archive and entry."""
-    listing = landed.resolve_roles(_archive_listing(spark, data_dir))
-    keyed = listing.select(F.col("object_id").alias("archive_id"), "member_index", "role", "status_hint")
-    entries = _safe_entries(spark, data_dir, True).filter(F.col("content").isNotNull())
-    return entries.join(keyed, ["archive_id", "member_index"]).select(
-        "archive_id", "release_id", "member_index", F.col("member_path").alias("path"), "role", "status_hint", "content"
-    )
+    """Safe role entries of readable archives with content; each archive is opened once."""
+    return role_files_of(arc.open_role_files(_archives(spark, data_dir)))
 
 
 # Raw lines.

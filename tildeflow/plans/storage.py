@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from tildeflow.session import new_work_dir
+
 
 def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
     """The one timestamp shared by all rows of a run (UTC, microseconds)."""
@@ -25,6 +27,13 @@ def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
     return ts
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a fresh folder of the shared working storage and read back, without its lineage."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:

@@ -16,15 +16,16 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tildeflow.functions.paths import is_safe_member_path
-from tildeflow.functions.text import base_name
+from tildeflow.functions.paths import is_safe_member_path, stays_inside
+from tildeflow.functions.text import base_name, status_hint
+from tildeflow.sources import landed
 
 # Reasons an archive cannot be used.
 MISSING = "missing"
@@ -64,7 +65,16 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def _open_entries(with_content: bool):
+def role_entries(paths: Sequence[str]) -> dict[int, str]:
+    """The roles of one archive's entries, by their place: the rules of ``landed.resolve_roles`` for safe entries."""
+    # A later entry of the same name replaces an earlier one.
+    named = {path.rsplit("/", 1)[-1].lower(): index for index, path in enumerate(paths) if stays_inside(path)}
+    products = [landed.PRODUCT_FILE] if landed.PRODUCT_FILE in named else landed.SPLIT_PRODUCT_FILES
+    roles = {landed.PATENT_FILE: landed.PATENT, landed.EXCLUSIVITY_FILE: landed.EXCLUSIVITY} | dict.fromkeys(products, landed.PRODUCTS)
+    return {named[name]: role for name, role in roles.items() if name in named}
+
+
+def _open_entries(with_content: bool, roles_only: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
         pending = 0
@@ -99,10 +109,12 @@ def _open_entries(with_content: bool):
                 except DAMAGE:
                     emit(archive_id, release_id, CORRUPT, None, None, None, None)
                     continue
-                if not infos:
-                    # A readable archive without entries still reports itself.
+                if roles_only or not infos:
+                    # A readable archive reports itself, whether or not entries follow.
                     emit(archive_id, release_id, None, None, None, None, None)
-                for index, info in enumerate(infos):
+                wanted = role_entries([info.filename for info in infos]) if roles_only else range(len(infos))
+                for index in sorted(wanted):
+                    info = infos[index]
                     content = reason = None
                     if with_content:
                         try:
@@ -135,6 +147,22 @@ def open_archives(archives: DataFrame, with_content: bool = False) -> DataFrame:
     )
 
 
+def open_role_files(archives: DataFrame) -> DataFrame:
+    """Status rows of all archives, and the role files of the readable ones with content, role and status hint.
+
+    An archive is its own candidate set, so the task that opens it also decides the roles, and unpacks nothing else.
+    Columns are those of ``open_archives`` plus role and status_hint, null on status rows.
+    """
+    opened = archives.select("archive_id", "release_id", "payload").mapInArrow(_open_entries(True, True), ENTRY_SCHEMA)
+    name = F.lower(base_name("member_path"))
+    role = (
+        F.when(name == landed.PATENT_FILE, F.lit(landed.PATENT))
+        .when(name == landed.EXCLUSIVITY_FILE, F.lit(landed.EXCLUSIVITY))
+        .when(name.isNotNull(), F.lit(landed.PRODUCTS))
+    )
+    return opened.withColumn("role", role).withColumn("status_hint", F.when(role == landed.PRODUCTS, status_hint(name)))
+
+
 def members(opened: DataFrame) -> DataFrame:
     """File entries of readable archives (status rows removed)."""
     return opened.filter(F.col("member_path").isNotNull())
