@@ -11,6 +11,7 @@ from tildeflow.jobs import conformed, landed
 from tildeflow.session import new_work_dir
 from tildeflow.sources import tables
 from tildeflow.streaming.conformed import ConformedProductStream
+from tildeflow.streaming.enriched import EnrichedViewStream
 from tildeflow.streaming.raw_lines import RawLineStream
 from tildeflow.streaming.tracking import CompletenessStream, PatentListingStream
 
@@ -103,3 +104,55 @@ def test_patent_listing_stream(spark, folder):
         .select(*key, F.col("f.release_id").alias("first_release_id"), F.col("f.extracted_at").alias("first_extracted_at"))
     )
     assert spark_rows(got) == spark_rows(expected)
+
+
+@pytest.mark.parametrize("newest_first, drops", [(False, 2), (True, 3)])
+def test_enriched_view_stream(spark, newest_first, drops):
+    """Rows in order or newest first, cut differently, with a restart."""
+    order = [F.desc("extracted_at") if newest_first else F.asc("extracted_at"), "line_no"]
+    path = data_dir("odd")
+    names = {"products": tables.PRODUCT_ENTRIES, "patents": tables.PATENT_ENTRIES, "exclusivity": tables.EXCLUSIVITY_ENTRIES}
+    entries = {kind: tables.read_table(spark, path, name) for kind, name in names.items()}
+    root = new_work_dir(spark, "t-enriched")
+    landing = {kind: f"{root}/{kind}/*" for kind in entries}
+    schemas = {kind: df.schema for kind, df in entries.items()}
+    # All patents come with the last part of the other tables.
+    for some in (range(1, drops), [drops]):
+        for kind, df in entries.items():
+            if kind == "patents":
+                some_of_kind = range(1, drops + 1) if drops in some else []
+            else:
+                some_of_kind = some
+            land(df, f"{root}/{kind}", order, drops, some_of_kind)
+        (spark.createDataFrame([], schemas["patents"]).coalesce(1).write.mode("ignore").parquet(f"{root}/patents/none"))
+        job = EnrichedViewStream(spark, f"{root}/job", schemas)
+        job.run(landing, files_per_batch=2)
+    assert spark_rows(job.table()) == spark_rows(conformed.gold_view(spark, path))
+
+
+def test_enriched_view_stream_renews_only_affected_releases(spark, tmp_path):
+    """Made-up rows of two releases; the second batch brings a patent for one of them, and is then run again."""
+    entries = {
+        "products": "release_id long, source_file string, ingredient string, trade_name string, applicant string, strength string, "
+        "appl_no string, product_no string, te_code string, approval_date string, rld string, type string",
+        "patents": "release_id long, appl_no string, product_no string, patent_no string, patent_expire_date_text string, "
+        "drug_substance_flag string, drug_product_flag string, patent_use_code string, delist_flag string, submission_date string",
+        "exclusivity": "release_id long, appl_no string, product_no string, exclusivity_code string, exclusivity_date string",
+    }
+    product = ("products.txt", "I", "T", "A", "1MG", "1", "1", None, None, "Yes", "RX")
+    rows = {"products": [(1, *product), (2, *product)], "patents": [], "exclusivity": [(2, "1", "1", "E", None)]}
+    for kind, schema in entries.items():
+        spark.createDataFrame(rows[kind], schema).coalesce(1).write.parquet(f"{tmp_path}/{kind}/first")
+    schemas = {kind: spark.createDataFrame([], schema).schema for kind, schema in entries.items()}
+    job = EnrichedViewStream(spark, f"{tmp_path}/job", schemas)
+    landing = {kind: f"{tmp_path}/{kind}/*" for kind in entries}
+    job.run(landing, files_per_batch=5)
+    assert sorted((r.release_id, r.patent_number, r.exclusivity_code) for r in job.table().collect()) == [(1, None, None), (2, None, "E")]
+    untouched = {p.name for p in (tmp_path / "job/view/release_id=2").iterdir()}
+    patent = spark.createDataFrame([(1, "1", "1", "P", *[None] * 6)], entries["patents"])
+    patent.coalesce(1).write.parquet(f"{tmp_path}/patents/second")
+    job.run(landing, files_per_batch=5)
+    again = spark.read.parquet(f"{tmp_path}/job/rows/batch_id=1").checkpoint()
+    job.process_batch(again.select(*job.row_schema.names), 1)
+    assert sorted((r.release_id, r.patent_number, r.exclusivity_code) for r in job.table().collect()) == [(1, "P", None), (2, None, "E")]
+    assert {p.name for p in (tmp_path / "job/view/release_id=2").iterdir()} == untouched
