@@ -119,9 +119,12 @@ def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def folder_role_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loose role files with content: file_id, release_id, path, role, status_hint, content."""
+    """Loose role files with content: file_id, release_id, path, role, status_hint, content.
+
+    The roles are stored first.  So the planner knows how small they are and sends them to the files, whose bytes stay.
+    """
     files = _files(spark, data_dir).filter(F.col("content").isNotNull())
-    return files.join(_folder_roles(spark, data_dir), "file_id").select(
+    return files.join(storage.stage(_folder_roles(spark, data_dir), "file-roles"), "file_id").select(
         "file_id", "release_id", F.col("file_path").alias("path"), "role", "status_hint", "content"
     )
 

@@ -259,6 +259,11 @@ def conform_role_files(role_files: DataFrame, ids: Sequence[str], stage_dir: str
     if stage_dir is not None:
         lines.write.mode("errorifexists").parquet(stage_dir)
         lines = role_files.sparkSession.read.schema(lines.schema).parquet(stage_dir)
+    return conform_lines(lines, lineage)
+
+
+def conform_lines(lines: DataFrame, lineage: Sequence[str]) -> ConformedFiles:
+    """Conform parsed data lines: ``lineage``, role, status_hint, header_names and fields."""
     lines = lines.withColumn("has_type", F.array_contains("header_names", "type"))
 
     def bound(role: str, names: Sequence[str]) -> DataFrame:
