@@ -446,3 +446,45 @@ GROUP BY ALL"""
 
 
 FIELD_PROFILE_SQL = " UNION ALL ".join(map(_profile, ["product_entries", "patent_entries", "exclusivity_entries"]))
+
+_OWN_FIELDS = f"""own AS (SELECT DISTINCT release_id, source_file, line_no, {_clean('appl_type')} AS appl_type,
+  upper({_clean('df_route')}) AS df_route FROM product_entries),
+marketed AS (SELECT * FROM products JOIN own USING (release_id, source_file, line_no) WHERE marketing_status <> 'DISCN')"""
+
+OFF_PATENT_WITHOUT_GENERIC_SQL = f"""{_CONFORMED}, {_OWN_FIELDS},
+named AS (SELECT release_id, application_number, product_number, upper(ingredient) AS ingredient, df_route, upper(appl_type) AS kind
+  FROM marketed WHERE ingredient IS NOT NULL AND df_route IS NOT NULL),
+ends AS (SELECT release_id, application_number, product_number, patent_expiry_date AS d FROM patents
+  UNION ALL SELECT release_id, application_number, product_number, exclusivity_end_date FROM exclusivity)
+SELECT DISTINCT o.release_id, o.application_number, o.product_number, o.ingredient, o.df_route,
+  (SELECT max(d) FROM ends e WHERE e.release_id = o.release_id AND e.application_number = o.application_number
+    AND e.product_number = o.product_number) AS last_protection_end
+FROM named o JOIN releases r USING (release_id)
+WHERE o.kind = 'N'
+  AND NOT EXISTS (SELECT 1 FROM named g WHERE g.kind = 'A' AND g.release_id = o.release_id AND g.ingredient = o.ingredient
+    AND g.df_route = o.df_route)
+  AND NOT EXISTS (SELECT 1 FROM ends e WHERE e.release_id = o.release_id AND e.application_number = o.application_number
+    AND e.product_number = o.product_number AND (e.d IS NULL OR e.d >= CAST(r.published_at AS DATE)))"""
+
+EQUIVALENT_PRODUCT_GROUPS_SQL = f"""{_CONFORMED}, {_OWN_FIELDS},
+rated AS (SELECT release_id, upper(ingredient) AS ingredient, df_route, upper(strength) AS strength, upper(te_code) AS te_code,
+  application_number, product_number, applicant_short, is_rld FROM marketed),
+groups AS (SELECT release_id, ingredient, df_route, strength, te_code, count(DISTINCT (application_number, product_number)) AS products,
+  count(DISTINCT applicant_short) AS applicants, bool_or(is_rld) AS has_reference FROM rated GROUP BY ALL)
+SELECT DISTINCT release_id, ingredient, df_route, strength, te_code, application_number, product_number, products, applicants, has_reference
+FROM rated JOIN groups USING (release_id, ingredient, df_route, strength, te_code) WHERE starts_with(te_code, 'A')"""
+
+_VIEW_COLUMNS = (
+    f"{_PRODUCT_COLS}, search_vector_text, patent_number, patent_expiry_date, is_drug_substance, is_drug_product, "
+    "patent_use_code, is_delisted, submission_date, exclusivity_code, exclusivity_end_date"
+)
+
+ENRICHED_VIEW_CHANGES_SQL = f"""{_CONFORMED}, {_PAIRS},
+gold AS ({_ACTIVE_GOLD}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY {_VIEW_COLUMNS}, release_id) AS copy FROM gold),
+inserted AS (SELECT registry, rel.release_id, previous_release_id, {_VIEW_COLUMNS}, copy FROM numbered JOIN rel USING (release_id)),
+held AS (SELECT registry, p.release_id, previous_release_id, {_VIEW_COLUMNS}, copy FROM numbered n JOIN pairs p
+  ON n.release_id = p.previous_release_id),
+changes AS (SELECT 'insert' AS change, * FROM (FROM inserted EXCEPT FROM held)
+  UNION ALL SELECT 'delete', * FROM (FROM held EXCEPT FROM inserted))
+SELECT registry, release_id, previous_release_id, change, count(*) AS copies, {_VIEW_COLUMNS} FROM changes GROUP BY ALL"""
