@@ -6,10 +6,12 @@ one fetched last that gives product rows counts.  Missing, corrupt and empty del
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tildeflow.functions.text import base_name
+from tildeflow.functions.text import base_name, strip_line
 from tildeflow.jobs import landed
 from tildeflow.jobs.conformed import Extracts
 from tildeflow.operators import conform, enrich, versions
@@ -17,7 +19,8 @@ from tildeflow.operators.raw_replay import conform_raw_lines
 from tildeflow.plans import storage
 from tildeflow.plans.loads import Warehouse
 from tildeflow.session import new_work_dir
-from tildeflow.sources import raw_lines, tables
+from tildeflow.sources import archives as arc
+from tildeflow.sources import raw_lines, stored_files, tables
 
 EXTRACT, FOLDER, ARCHIVE = "extract", "folder", "archive"
 # A load is one archive row, or everything else that a release brought.
@@ -141,3 +144,32 @@ def raw_layer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         storage.append(lines, warehouse.path("raw_lines"), ["role"])
     archives = tables.read_table(spark, data_dir, tables.RELEASE_ARCHIVES).select("archive_id", "fetched_at")
     return replay_raw_lines(spark, warehouse, archives)
+
+
+def load_stored_archives(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
+    """The enriched view of the release archives lying in a storage folder, each joined within itself.
+
+    Files that are no readable archives are listed in the table ``unreadable_archives`` (archive_id, release_id, reason);
+    they and archives without product rows give no rows.
+    """
+    opened = storage.stage(arc.open_role_files(stored_files.stored_archives(spark, folder)), "opened-archives")
+    unreadable = arc.unreadable(opened)
+    warehouse.replace(unreadable, "unreadable_archives", unreadable.select("release_id"))
+    rows = conform.conform_role_files(
+        landed.role_files_of(opened), ["archive_id", "member_index"], new_work_dir(spark, "parsed-lines")
+    )
+    return enrich.enrich(rows.products, rows.patents, rows.exclusivity, scope=("release_id", "archive_id"))
+
+
+def load_large_file(spark: SparkSession, path: str, role: str, store: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Append the non-blank lines of one file of any size to the raw-line table at ``store``; return this run's rows."""
+    ts = F.lit(storage.run_timestamp(run_ts)).cast("timestamp")
+    source_hash, marked = stored_files.digest(spark, path)
+    lines = stored_files.numbered_lines(spark, path, marked)
+    rows = lines.select(
+        F.lit(path.rsplit("/", 1)[-1]).alias("source_file"), ts.alias("ingestion_ts"), F.lit(source_hash).alias("source_hash"),
+        "line_number", strip_line("line").alias("data"), F.lit(role).alias("role"),
+    ).filter(F.col("data") != "")
+    storage.append(rows, store, ["role"])
+    stored = storage.read_stored(spark, store, rows.columns, rows.schema)
+    return stored.filter((F.col("ingestion_ts") == ts) & (F.col("source_hash") == source_hash))
