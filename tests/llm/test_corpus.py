@@ -90,6 +90,29 @@ def test_links_between_any_members_of_a_bucket(spark):
     assert {r.doc_id: r.label for r in labels.collect()} == {i: i // 2 * 2 for i, _ in sets}
 
 
+def test_large_group_of_near_copies(spark):
+    """300 copies of one text with few or many words changed; only some are similar enough to any other."""
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(300):
+        words = list(base)
+        for at in draw.sample(range(150), draw.choice([0, 1, 2, 3, 4, 6, 9]) if i else 5):
+            words[at] = f"own{i}x{at}" if draw.random() < 0.8 else f"shared{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(148)} for t in texts]
+    label = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 185 * both >= 85 * (len(sets[a]) + len(sets[b])) and label[a] != label[b]:
+                old, new = max(label[a], label[b]), min(label[a], label[b])
+                label = [new if v == old else v for v in label]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table, words=3, percent=85).collect()}
+    assert got == dict(enumerate(label)) and 20 < len(set(label)) < 280
+
+
 def test_sketch_bits_let_similar_sets_pass(spark):
     draw = np.random.default_rng(1)
     shared, own = (draw.integers(1, 1 << 62, (200, n), np.uint64) for n in (85, 30))

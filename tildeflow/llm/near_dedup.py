@@ -9,8 +9,11 @@ coordinate ``j``, so each coordinate is certain to be filled.  A text of ``n`` s
 Linking.  Equal shingle sets collapse to one representative first.  The sketch is cut into bands; documents
 that agree on a band share a bucket.  Each bucket compares its members with one pivot, its smallest document,
 so a bucket of ``m`` near copies costs ``m`` comparisons, not ``m * m``.  Where that leaves a bucket in several
-components, it gets more and more pivots, until it is one component or all its members were pivots; only members
-of different components whose sizes and sketches allow a link are compared, so no link between components is missed.
+components, its members' own shingles are counted: those that no other member of an unfinished bucket has can be in no
+intersection, which bounds the similarity of every pair.  Members that no partner could reach are finished; the one with
+the largest shared part is the next pivot.  What is left gets more and more pivots, until it is one component or all its
+members were pivots; only members of different components whose bounds and sketches allow a link are compared, so no
+link between components is missed.
 Every link is confirmed on the full sets.  With 32 bands of 5 rows, a pair at similarity 0.85 shares no bucket
 with a probability of 1e-8 (0.8: 3e-6).
 """
@@ -162,36 +165,63 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("one", "other")
 
 
+def _with_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` with ``n_shared``: at most so many of a set's shingles are in any other of the sets.
+
+    Shingles are told apart by 32 bits; a collision makes the bound looser, never wrong.  Members whose shared part is
+    too small for any link are left out.
+    """
+    ids = held_ids(members.select("doc_id").distinct(), "near-unfinished")
+    sets = sets.join(ids, "doc_id", "left_semi")
+    shingle = F.col("shingle").bitwiseAND(F.lit(0xFFFFFFFF)).alias("shingle")
+    owners = sets.select("doc_id", F.explode("shingles").alias("shingle")).select("doc_id", shingle).groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    own = owners.filter("doc_id = last").groupBy("doc_id").agg(F.sum("n").alias("n_own"))
+    # Where a doc_id has several sets, the sum tells nothing about one of them.
+    own = own.join(sets.groupBy("doc_id").count().filter("count = 1"), "doc_id").select("doc_id", "n_own")
+    members = members.drop("n_shared").join(stage(own, "near-own"), "doc_id", "left")
+    members = members.withColumn("n_shared", F.col("n_shingles") - F.coalesce("n_own", F.lit(0))).drop("n_own")
+    return members.filter(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
+
+
 def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component label of each document that shares a bucket: (doc_id, label).
 
     ``members`` has key, doc_id, n_shingles and bits.  Buckets whose members all have one label, or have all met, are
-    finished and left out of later attempts; the others get ``MORE`` times as many pivots, until none is left.
+    finished and left out of later attempts.  The first two attempts have one pivot for each bucket, the others ``MORE``
+    times as many each time, until no bucket is left.
     """
     labels = stage(members.select("doc_id", F.col("doc_id").alias("label")).distinct(), "near-labels")
+    members = members.withColumn("n_shared", F.col("n_shingles"))
     compared = None
     # Buckets of up to this size have had all their members compared.
     finished = 0
     for attempt in itertools.count():
-        pivots = MORE**attempt
+        pivots = MORE ** max(0, attempt - 1)
+        if attempt == 1:
+            members = _with_shared(members, sets, percent)
         known = stage(members.join(labels, "doc_id"), "near-members")
+        central = F.struct(F.col("n_shared") / F.col("n_shingles"), -F.col("doc_id"))
         buckets = known.groupBy("key").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"),
+            F.max_by("doc_id", central).alias("first"), F.count(F.lit(1)).alias("n"),
         )
         buckets = stage(buckets.filter((F.col("low") < F.col("high")) & (F.col("n") > finished)).select("key", "first", "n"), "near-buckets")
         largest = buckets.agg(F.max("n")).first()[0]
         if largest is None:
             return labels
-        members = known.join(buckets, "key").select("key", "doc_id", "n_shingles", "bits")
-        chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("n") / pivots)) == 0 if attempt else F.col("doc_id") == F.col("first")
+        members = known.join(buckets, "key").select("key", "doc_id", "n_shingles", "bits", "n_shared")
+        chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("n") / pivots)) == 0 if attempt > 1 else F.col("doc_id") == F.col("first")
         member = F.struct("doc_id", "label")
         picked = known.join(buckets, "key").filter(chosen).select(
-            "key", member.alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("bits").alias("pivot_bits")
+            "key", member.alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("bits").alias("pivot_bits"),
+            F.col("n_shared").alias("pivot_shared"),
         )
-        sizes = F.col("n_shingles"), F.col("pivot_size")
+        # The largest intersection that a pair can have.
+        both = F.least("n_shared", "pivot_shared")
         pairs = known.join(picked, "key").filter(
-            (F.col("label") != F.col("pivot.label")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            (F.col("label") != F.col("pivot.label")) & ((100 + percent) * both >= percent * (F.col("n_shingles") + F.col("pivot_size")))
         ).filter(may_link("bits", "pivot_bits", percent))
         pairs = pairs.select(F.least(member, "pivot").alias("one"), F.greatest(member, "pivot").alias("other")).distinct()
         pairs = pairs.withColumn("pair", F.struct("one.doc_id", F.col("other.doc_id").alias("other_id")))
