@@ -154,7 +154,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of documents ``one`` and ``other`` whose full sets are similar enough."""
     both = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    ids = pairs.select(F.explode(F.array("one.doc_id", "other.doc_id")).alias("doc_id")).distinct()
+    ids = pairs.select("one.doc_id").distinct().union(pairs.select("other.doc_id").distinct()).distinct()
     sets = sets.join(held_ids(ids, "near-compared"), "doc_id", "left_semi")
     # Joining the same table twice lets Spark shuffle it once.
     found = pairs.join(sets.alias("x"), F.col("one.doc_id") == F.col("x.doc_id")).join(
@@ -214,8 +214,14 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         members = known.join(buckets, "key").select("key", "doc_id", "n_shingles", "bits", "n_shared")
         chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("n") / pivots)) == 0 if attempt > 1 else F.col("doc_id") == F.col("first")
         member = F.struct("doc_id", "label")
+        if attempt > 1:
+            # Near copies share many buckets.  A pair is compared in the first one that it shares and that is unfinished.
+            own = members.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+            known = stage(known.join(buckets.select("key"), "key").join(own, "doc_id"), "near-members")
+        else:
+            known = known.withColumn("keys", F.lit(None))
         picked = known.join(buckets, "key").filter(chosen).select(
-            "key", member.alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("bits").alias("pivot_bits"),
+            "key", F.col("keys").alias("pivot_keys"), member.alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("bits").alias("pivot_bits"),
             F.col("n_shared").alias("pivot_shared"),
         )
         # The largest intersection that a pair can have.
@@ -223,6 +229,8 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = known.join(picked, "key").filter(
             (F.col("label") != F.col("pivot.label")) & ((100 + percent) * both >= percent * (F.col("n_shingles") + F.col("pivot_size")))
         ).filter(may_link("bits", "pivot_bits", percent))
+        if attempt > 1:
+            pairs = pairs.filter(F.array_min(F.array_intersect("keys", "pivot_keys")) == F.col("key"))
         pairs = pairs.select(F.least(member, "pivot").alias("one"), F.greatest(member, "pivot").alias("other")).distinct()
         pairs = pairs.withColumn("pair", F.struct("one.doc_id", F.col("other.doc_id").alias("other_id")))
         if compared is not None:
