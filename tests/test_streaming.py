@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tildeflow.session import new_work_dir
 from tildeflow.sources import tables
 from tildeflow.streaming.conformed import ConformedProductStream
 from tildeflow.streaming.enriched import EnrichedViewStream
-from tildeflow.streaming.raw_lines import RawLineStream
+from tildeflow.streaming.raw_lines import FILE_SCHEMA, RawLineStream
 from tildeflow.streaming.tracking import CompletenessStream, PatentListingStream
 
 
@@ -62,6 +64,34 @@ def test_raw_line_stream_restart_and_late_file(spark, folder):
     ]
 
 
+def test_raw_line_stream_removes_lines_of_files_without_role(spark, tmp_path):
+    """Made-up files: products.txt supersedes rx.txt of its release, and a later copy supersedes a patent file."""
+    time = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def drop(name, *files):
+        rows = [(i, release, path, time, content) for i, release, path, content in files]
+        spark.createDataFrame(rows, FILE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/landing/{name}")
+
+    def stored():
+        found = spark.read.parquet(job.lines_dir).filter(F.col("data").isNotNull())
+        return sorted((r.release_id, r.file_id, r.line_number, r.data) for r in found.collect())
+
+    job = RawLineStream(spark, f"{tmp_path}/job")
+    drop("a", (1, 1, "in/rx.txt", b"h\nx"), (2, 1, "in/a/patent.txt", b"p"), (3, 2, "in/rx.txt", b"other"), (4, 1, "readme.md", b"-"))
+    job.run(f"{tmp_path}/landing/*")
+    assert stored() == [(1, 1, 1, "h"), (1, 1, 2, "x"), (1, 2, 1, "p"), (2, 3, 1, "other")]
+    untouched = {p.name for p in (tmp_path / "job/lines/release_id=2/file_id=3").iterdir()}
+    drop("b", (5, 1, "in/products.txt", b"new"), (6, 1, "in/b/patent.txt", None))
+    job.run(f"{tmp_path}/landing/*")
+    left = [(1, 5, 1, "new"), (2, 3, 1, "other")]
+    assert stored() == left
+    assert [(r.file_id, r.role) for r in job.unreadable().collect()] == [(6, "patent")]
+    job.process_batch(spark.read.schema(FILE_SCHEMA).parquet(f"{tmp_path}/landing/b"), 1)
+    assert stored() == left
+    assert sorted((r.release_id, r.data) for r in job.table().collect()) == [(1, "new"), (2, "other")]
+    assert {p.name for p in (tmp_path / "job/lines/release_id=2/file_id=3").iterdir()} == untouched
+
+
 def test_completeness_stream(spark, folder):
     files = tables.read_table(spark, folder, tables.RELEASE_FILES).select("file_id", "release_id", "file_path", "modified_at")
     releases = tables.read_table(spark, folder, tables.RELEASES)
@@ -83,13 +113,15 @@ def test_patent_listing_stream(spark, folder):
     releases = tables.read_table(spark, folder, tables.RELEASES)
     root = new_work_dir(spark, "t-listing")
     job = PatentListingStream(spark, f"{root}/job")
-    order = ["extracted_at", "release_id", "line_no"]
+    # The latest rows come first, so listings are corrected by late ones.
+    order = [F.desc("extracted_at"), "release_id", "line_no"]
     land(entries, f"{root}/landing", order, 5, [1, 2, 3])
-    job.run(f"{root}/landing/*", entries.schema)
+    job.run(f"{root}/landing/*", entries.schema, releases.limit(0))
+    assert job.table().count() == 0  # no release is known yet
     land(entries, f"{root}/landing", order, 5, [4, 5])
-    job.run(f"{root}/landing/*", entries.schema)
-    assert job.table(releases.limit(0)).count() == 0
-    got = job.table(releases)
+    job.run(f"{root}/landing/*", entries.schema, releases)
+    job.renew(releases, releases.select("registry").distinct())
+    got = job.table()
     stored = spark.read.parquet(job.updates_dir).drop("batch_id")
     assert stored.count() == stored.distinct().count()
     key = ["registry", "application_number", "product_number", "patent_number"]

@@ -27,10 +27,10 @@ def run_timestamp(run_ts: dt.datetime | None = None) -> dt.datetime:
     return ts
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+def stage(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``df`` written once to a fresh folder of the shared working storage and read back, without its lineage."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -41,23 +41,26 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
-# Marks the one row that stands in the snapshot of every handled release, so that
-# a snapshot without rows still replaces the one before it.
+# Marks the one row that stands in every handled snapshot, so that a snapshot
+# without rows still replaces the one before it.
 HANDLED = "snapshot_handled"
 
 
-def replace_snapshots(df: DataFrame, path: str, releases: DataFrame) -> None:
-    """Replace the snapshots of ``releases`` (release_id) by their rows in ``df``; other releases stay as they are."""
-    handled = releases.select("release_id").distinct().withColumn(HANDLED, F.lit(True))
+def replace_snapshots(df: DataFrame, path: str, handled: DataFrame, keys: Sequence[str] = ("release_id",)) -> None:
+    """Replace the snapshots that ``handled`` lists by their rows in ``df``; others stay as they are.
+
+    ``keys`` name the columns, found in both tables, of which each combination is one snapshot.
+    """
+    handled = handled.select(*keys).distinct().withColumn(HANDLED, F.lit(True))
     rows = df.withColumn(HANDLED, F.lit(False)).unionByName(handled, allowMissingColumns=True)
     for field in df.schema:
         if field.metadata:
             rows = rows.withMetadata(field.name, field.metadata)
     (
-        rows.hint("rebalance", "release_id")
+        rows.hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("release_id")
+        .partitionBy(*keys)
         .parquet(path)
     )
 

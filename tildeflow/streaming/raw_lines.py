@@ -1,12 +1,15 @@
 """Continuous raw-line ingestion of landed files.
 
 Each micro-batch of arriving files is recorded in a manifest, roles are
-resolved against every file seen so far, and the lines of the batch's role
-files are stored with one ingestion time per batch.  Arrivals can only take
-a role away from an earlier file (a later copy of a name, or products.txt
-superseding split product files), never give one, so the raw-line view
-keeps the lines of files that still hold a role; the result equals a batch
+resolved against every file of their releases seen so far, and the lines of
+the batch's role files are stored with one ingestion time per batch.
+Arrivals can only take a role away from an earlier file (a later copy of a
+name, or products.txt superseding split product files), never give one.  The
+lines of each file are a snapshot of their own, so those of a file that loses
+its role are removed without touching others; the stored table equals a batch
 ingest of the same files apart from ingestion times.
+
+A batch that is run again after a failure replaces the same snapshots.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tildeflow.plans import storage
 from tildeflow.sources import landed, raw_lines
 from tildeflow.streaming import common
 
@@ -54,6 +58,9 @@ LINE_SCHEMA = T.StructType(
 )
 
 
+FILE = ("release_id", "file_id")
+
+
 class RawLineStream:
     """Folders of one continuous raw-line ingestion."""
 
@@ -79,7 +86,7 @@ class RawLineStream:
     def _roles(self, manifest: DataFrame) -> DataFrame:
         files = manifest.select("file_id", "release_id", "file_path")
         resolved = landed.resolve_roles(landed.folder_candidates(files, with_content=False))
-        return resolved.select(F.col("object_id").alias("file_id"), "role")
+        return resolved.select("release_id", F.col("object_id").alias("file_id"), "role")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch_ts = dt.datetime.now(dt.timezone.utc)
@@ -88,12 +95,18 @@ class RawLineStream:
             "file_id", "release_id", "file_path", "modified_at", F.col("content").isNotNull().alias("readable")
         )
         common.write_batch(arrived, self.manifest_dir, batch_id)
-        roles = self._roles(self.manifest())
-        role_files = batch.join(roles, "file_id").select(
+        seen = storage.stage(
+            self.manifest().join(arrived.select("release_id").distinct(), "release_id", "left_semi"), "seen-files"
+        )
+        roles = storage.stage(self._roles(seen), "stream-roles")
+        role_files = batch.join(roles, list(FILE)).select(
             "file_id", "release_id", F.col("file_path").alias("path"), "role", "content"
         )
         lines = raw_lines.raw_lines(role_files, ["file_id", "release_id"], batch_ts)
-        common.write_batch(lines, self.lines_dir, batch_id)
+        before = self._roles(seen.join(arrived.select("file_id"), "file_id", "left_anti"))
+        lost = before.join(roles, list(FILE), "left_anti")
+        renewed = role_files.select(*FILE).unionByName(lost.select(*FILE))
+        storage.replace_snapshots(lines, self.lines_dir, renewed, FILE)
         batch.unpersist()
 
     def run(self, landing_dir: str, files_per_batch: int = 1) -> None:
@@ -103,15 +116,14 @@ class RawLineStream:
 
     def table(self) -> DataFrame:
         """Raw lines of files that hold a role given everything that has arrived."""
-        lines = common.read_batches(self.spark, self.lines_dir, LINE_SCHEMA)
-        current = self._roles(self.manifest())
-        return lines.join(current, ["file_id", "role"], "left_semi").select(*raw_lines.RAW_LINE_COLUMNS)
+        lines = storage.read_snapshots(self.spark, self.lines_dir, LINE_SCHEMA)
+        return lines.select(*raw_lines.RAW_LINE_COLUMNS)
 
     def unreadable(self) -> DataFrame:
         """Arrived files whose content could not be read, with the role they would hold."""
         manifest = self.manifest()
         return (
             manifest.filter(~F.col("readable"))
-            .join(self._roles(manifest), "file_id", "left")
+            .join(self._roles(manifest), list(FILE), "left")
             .select("file_id", "release_id", "file_path", "role")
         )

@@ -4,8 +4,12 @@ Both keep per-key state in Spark's state store (checkpointed, so it
 survives restarts) through a streaming aggregation in update mode; each
 micro-batch emits only the keys it changed.  The emitted updates are stored
 per batch id; since the aggregates are monotone (a flag that turned on, an
-earliest time), the current table is the last value per key, which equals
-the maximum (or minimum) over all stored updates.
+earliest time), the current value of a key is the maximum (or minimum) over
+all stored updates.
+
+Patent listings also have a result table of one row per listing, a snapshot
+for each registry.  A batch renews the snapshots of the registries it brought
+news for, from the stored updates, so running a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import types as T
 
 from tildeflow.functions.text import base_name
 from tildeflow.operators import conform
+from tildeflow.plans import storage
 from tildeflow.sources import landed
 from tildeflow.streaming import common
 
@@ -98,6 +103,14 @@ LISTING_SCHEMA = T.StructType(
     ]
 )
 
+FIRST_SEEN_SCHEMA = T.StructType(
+    [
+        *[T.StructField(name, T.StringType()) for name in LISTING],
+        T.StructField("first_release_id", T.LongType()),
+        T.StructField("first_extracted_at", T.TimestampType()),
+    ]
+)
+
 
 class PatentListingStream:
     def __init__(self, spark: SparkSession, root: str):
@@ -112,7 +125,31 @@ class PatentListingStream:
     def checkpoint_dir(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def run(self, landing_dir: str, schema, files_per_batch: int = 1) -> None:
+    @property
+    def listings_dir(self) -> str:
+        return f"{self.root}/listings"
+
+    def renew(self, releases: DataFrame, registries: DataFrame) -> None:
+        """Build the stored listings of ``registries`` anew from all updates."""
+        updates = common.read_batches(self.spark, self.updates_dir, LISTING_SCHEMA)
+        known = releases.select("release_id", "registry").join(registries, "registry", "left_semi")
+        first = updates.join(known, "release_id").groupBy(*LISTING).agg(
+            F.min(F.struct("extracted_at", "release_id")).alias("first")
+        )
+        listings = first.select(
+            *LISTING,
+            F.col("first.release_id").alias("first_release_id"),
+            F.col("first.extracted_at").alias("first_extracted_at"),
+        )
+        storage.replace_snapshots(listings, self.listings_dir, registries, ["registry"])
+
+    def run(self, landing_dir: str, schema, releases: DataFrame, files_per_batch: int = 1) -> None:
+        """Take every drop not taken before, then stop.
+
+        ``releases`` gives the registry of each release.  Rows of a release that is not in it wait in the stored
+        updates, and enter the listings with the first batch of their registry, or call of :meth:`renew`, after
+        the release has become known.
+        """
         entries = common.read_landing(self.spark, landing_dir, schema, files_per_batch)
         conformed = conform.conform_patents(entries, ("release_id", "extracted_at"))
         # The time of the batch tells whether this batch brought the earliest row; only then is it stored.
@@ -127,19 +164,12 @@ class PatentListingStream:
 
         def store(batch: DataFrame, batch_id: int) -> None:
             common.write_batch(batch, self.updates_dir, batch_id)
+            news = self.spark.read.schema(LISTING_SCHEMA).parquet(common.batch_path(self.updates_dir, batch_id))
+            touched = releases.join(news.select("release_id").distinct(), "release_id", "left_semi")
+            self.renew(releases, storage.stage(touched.select("registry").distinct(), "renewed-registries"))
 
         common.run_available(first, self.checkpoint_dir, sink=store, output_mode="update")
 
-    def table(self, releases: DataFrame) -> DataFrame:
-        """One row per listing with its earliest extraction time and that row's release.
-
-        Listings of a release that is not yet in ``releases`` appear once it is.
-        """
-        updates = common.read_batches(self.spark, self.updates_dir, LISTING_SCHEMA)
-        listed = updates.join(releases.select("release_id", "registry"), "release_id")
-        first = listed.groupBy(*LISTING).agg(F.min(F.struct("extracted_at", "release_id")).alias("first"))
-        return first.select(
-            *LISTING,
-            F.col("first.release_id").alias("first_release_id"),
-            F.col("first.extracted_at").alias("first_extracted_at"),
-        )
+    def table(self) -> DataFrame:
+        """One row per listing with its earliest extraction time and that row's release."""
+        return storage.read_snapshots(self.spark, self.listings_dir, FIRST_SEEN_SCHEMA)
