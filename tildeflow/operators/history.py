@@ -209,11 +209,14 @@ def merge_rounds(history: ReleaseHistory, rows: DataFrame, releases: DataFrame)
 
     Round k merges every registry's k-th extract release at once: registries
     never share keys, so this equals merging release by release, with as many
-    passes as the longest registry has releases.
+    passes as the longest registry has releases.  ``rows`` are computed once
+    and stored by round, so each round reads only its own.
     """
     w = Window.partitionBy("registry").orderBy("published_at", "release_id")
     ranked = releases.select("registry", "release_id", "published_at", F.row_number().over(w).alias("round"))
     ranked = ranked.checkpoint(eager=True)
     rounds = [r["round"] for r in ranked.select("round").distinct().orderBy("round").collect()]
+    placed = rows.join(ranked.select("release_id", "round"), "release_id").hint("rebalance", "round")
+    placed = storage.stage(placed, "history-rounds", ["round"])
     for k in rounds:
-        history.merge(rows, ranked.filter(F.col("round") == k))
+        history.merge(placed.filter(F.col("round") == k).drop("round"), ranked.filter(F.col("round") == k))
