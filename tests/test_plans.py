@@ -65,6 +65,18 @@ def test_hot_product_key_is_split(spark):
             spark.conf.set(k, v)
 
 
+def test_exclusivities_of_a_hot_key_stay_in_parts(spark):
+    """Made-up listings: one product holds 1,000 exclusivities in eight partitions, and two patents."""
+    key = [F.lit(1).alias("release_id"), F.lit("1").alias("application_number"), F.lit("1").alias("product_number")]
+    products = spark.range(1).select(*key, F.lit("x").alias("name"))
+    patents = spark.range(2).select(*key, F.col("id").alias("patent"))
+    exclusivity = spark.range(0, 1000, 1, 8).select(*key, F.col("id").alias("code"))
+    joined = enrich.join_listings(products, patents, exclusivity)
+    assert joined.count() == joined.select("patent", "code").distinct().count() == 2000
+    parts = enrich.gathered(exclusivity, ["release_id", "application_number", "product_number"])
+    assert [len(r[enrich.GATHERED]) for r in parts.collect()] == [125] * 8
+
+
 def test_no_python_in_conform_and_enrich(spark):
     folder = data_dir("sf0.01")
     for df in (conformed.silver_products(spark, folder), conformed.gold_view(spark, folder)):

@@ -7,8 +7,10 @@ max(N,1) x max(M,1) rows per product row; null keys never match.
 Skew: one application-product pair may hold a large share of all patent
 rows.  Adaptive execution splits such a key only in a join that reads two
 shuffles and feeds no further join on the same keys.  So the exclusivities of
-a key are gathered into an array and attached to the products first, the
-patents are joined last, and the arrays are unfolded afterwards.  The patent
+a key are gathered into arrays and attached to the products first, the
+patents are joined last, and the arrays are unfolded afterwards.  There is an
+array for each input partition that holds exclusivities of the key, so none
+grows beyond a partition.  The patent
 join is an inner join (either side can be split) plus the products with no
 patent, found with an anti join against the distinct patent keys; it compares
 the keys as one struct, which gives it a shuffle of its own.  Whether a side
@@ -35,6 +37,7 @@ GOLD_COLUMNS = ("release_id", *PRODUCT_COLUMNS, "search_vector_text", *PATENT_AT
 
 # Exclusivities of a product while its patents are joined.
 GATHERED = "gathered_exclusivities"
+PART = "exclusivity_part"
 LISTING = "listing_key"
 
 
@@ -58,6 +61,13 @@ def _with_patents(products: DataFrame, patents: DataFrame, scope: Sequence[str])
     return left.join(right, LISTING).unionByName(unmatched).drop(LISTING)
 
 
+def gathered(exclusivity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The other columns of each key's rows as arrays, one for each input partition that holds some."""
+    own = _named([c for c in exclusivity.columns if c not in keys])
+    parted = exclusivity.dropna(subset=keys).withColumn(PART, F.spark_partition_id())
+    return parted.groupBy(*keys, PART).agg(F.collect_list(F.struct(*own)).alias(GATHERED)).drop(PART)
+
+
 def join_listings(
     products: DataFrame, patents: DataFrame, exclusivity: DataFrame, scope: Sequence[str] = ("release_id",)
 ) -> DataFrame:
@@ -66,8 +76,7 @@ def join_listings(
     Apart from the keys, a column name may occur in one table only.
     """
     keys = _keys(scope)
-    own = _named([c for c in exclusivity.columns if c not in keys])
-    found = exclusivity.dropna(subset=keys).groupBy(*keys).agg(F.collect_list(F.struct(*own)).alias(GATHERED))
+    found = gathered(exclusivity, keys)
     joined = _with_patents(products.join(found, keys, "left"), patents, scope)
     return joined.select("*", F.inline_outer(GATHERED)).drop(GATHERED)
 
