@@ -17,7 +17,10 @@ from tildeflow.sources.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     network = quality.fit(docs, read_table(spark, data_dir, jobs.LABELS))
-    return quality.score_quality(docs, network).filter(F.col("score") >= jobs.GOOD).select(*docs.columns)
+    # Other columns get names of their own meanwhile, as one of them may be called like the score.
+    names = {c: c if c in ("doc_id", "text") else f"own{at}" for at, c in enumerate(docs.columns)}
+    scored = quality.score_quality(docs.toDF(*names.values()), network).filter(F.col("score") >= jobs.GOOD)
+    return scored.select(*[F.col(own).alias(c) for c, own in names.items()])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

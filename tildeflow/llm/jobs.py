@@ -43,10 +43,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it is over the limit of 512 tokens."""
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is over the limit of 512 tokens.
+
+    ``cache`` is a lasting shared folder of counts, from which later runs take what they do not have to encode again.
+    Without one, the run starts a cache of its own.
+    """
     docs = read_table(spark, data_dir, DOCUMENTS)
-    counts = token_counts.count_tokens(docs, vocabulary(), new_work_dir(spark, "token-counts"))
+    counts = token_counts.count_tokens(docs, vocabulary(), cache or new_work_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -78,8 +82,10 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_order_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences in a keyed training order."""
-    return token_shards.training_order(read_table(spark, data_dir, DOCUMENTS), vocabulary())
+    """All documents as token sequences in a keyed training order, written as shard files and read from them."""
+    folder = f"{new_work_dir(spark, 'token-shards')}/files"
+    token_shards.write_shards(token_shards.training_order(read_table(spark, data_dir, DOCUMENTS), vocabulary()), folder)
+    return token_shards.read_shards(spark, folder)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,10 +79,11 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     A row comes as often as the mix takes it.  Rows without words have no share in a mix by words and stay once.
     """
-    sized = docs.withColumn("row_", F.struct("doc_id", "source", word_count("text").alias("size")))
+    key = F.struct("doc_id", "source", word_count("text").alias("size"))
+    sized = docs.select(F.struct("*").alias("document_"), key.alias("row_"))
     taken = mix(sized.select("row_.*"), seed).groupBy(F.struct("doc_id", "source", "size").alias("row_")).agg(
         F.max("copies").alias("copies_"), F.min("finish").alias("finish_")
     )
     taken = stage(taken.filter("copies_ > 0"), "taken-rows")
     chosen = sized.join(taken, "row_").withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_"))))
-    return chosen.orderBy("copy_", "finish_").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return chosen.orderBy("copy_", "finish_").select("document_.*")

@@ -6,7 +6,8 @@ sent through again until it is back inside (cycle walking).  Every sequence so k
 without a global shuffle table, and the order can be computed again from the key alone.
 
 Slots are cut into shards.  Each record has the same number of bytes, so slot ``s`` starts at byte
-``(s % slots_per_shard) * record_size`` of shard ``s // slots_per_shard`` and reading can resume at any slot.
+``(s % slots_per_shard) * record_size`` of shard ``s // slots_per_shard`` and reading can resume at any slot.  A record
+holds the number of tokens before its filling (16 bits, big-endian), the ids (16 bits each, little-endian) and a line feed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tildeflow.llm.staging import stage
@@ -105,13 +106,30 @@ def training_order(
 def write_shards(ordered: DataFrame, path: str) -> None:
     """Write one file of records for each shard, in the folder ``shard=N`` of ``path``, which must not exist.
 
-    A record is a sequence's ids and a closing line feed.  Spark's own writer commits the files, so a lost
-    executor leaves no partial shard.
+    Spark's own writer commits the files, so a lost executor leaves no partial shard.
     """
-    ordered.select("shard", F.col("ids").cast("string")).write.partitionBy("shard").text(path)
+    n_tokens = F.unhex(F.lpad(F.hex("n_tokens"), 4, "0"))
+    ordered.select("shard", F.concat(n_tokens, "ids").cast("string")).write.partitionBy("shard").text(path)
+
+
+def read_shards(spark: SparkSession, path: str, length: int = 1024, slots_per_shard: int = 16384) -> DataFrame:
+    """The records of all shard files under ``path``: slot, shard, n_tokens and ids, as they were written."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    size = 2 * length + 3
+    records = F.transform(
+        F.sequence(F.lit(0), (F.col("length") / size).cast("int") - 1),
+        lambda at: F.struct(at.alias("at"), F.substring("content", at * size + 1, F.lit(size - 1)).alias("record")),
+    )
+    shard = F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int")
+    found = files.filter("length > 0").select(shard.alias("shard"), F.explode(records).alias("found"))
+    return found.select(
+        (F.col("shard").cast("long") * slots_per_shard + F.col("found.at")).alias("slot"), "shard",
+        F.conv(F.hex(F.substring("found.record", 1, 2)), 16, 10).cast("int").alias("n_tokens"),
+        F.substring("found.record", 3, 2 * length).alias("ids"),
+    )
 
 
 def read_slots(file: str, length: int, first: int = 0, count: int | None = None) -> np.ndarray:
     """Ids of ``count`` records of a shard file from record ``first`` on, without reading what is before."""
-    record = np.dtype([("ids", "<u2", (length,)), ("end", "u1")])
+    record = np.dtype([("n_tokens", ">u2"), ("ids", "<u2", (length,)), ("end", "u1")])
     return np.memmap(file, record, "r")["ids"][first : None if count is None else first + count]
