@@ -116,10 +116,11 @@ def read_shards(spark: SparkSession, path: str, length: int = 1024, slots_per_sh
     """The records of all shard files under ``path``: slot, shard, n_tokens and ids, as they were written."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     size = 2 * length + 3
-    records = F.transform(
-        F.sequence(F.lit(0), (F.col("length") / size).cast("int") - 1),
-        lambda at: F.struct(at.alias("at"), F.substring("content", at * size + 1, F.lit(size - 1)).alias("record")),
-    )
+    places = F.sequence(F.lit(0), (F.col("length") / size).cast("int") - 1)
+    # As an element of an array, the content is fetched once for a file and not copied for each record.
+    records = F.transform(F.array("content"), lambda content: F.transform(
+        places, lambda at: F.struct(at.alias("at"), F.substring(content, at * size + 1, F.lit(size - 1)).alias("record"))
+    ))[0]
     shard = F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int")
     found = files.filter("length > 0").select(shard.alias("shard"), F.explode(records).alias("found"))
     return found.select(
