@@ -138,6 +138,24 @@ def test_patent_listing_stream(spark, folder):
     assert spark_rows(got) == spark_rows(expected)
 
 
+def test_batches_do_not_grow_with_files(spark, tmp_path):
+    """Made-up rows: nine files that wait are taken in one batch, a later one in a second, and a limit still holds."""
+    schema = "release_id long, file_path string"
+    spark.range(9).selectExpr("id AS release_id", "'a/patent.txt' AS file_path").repartition(9, "release_id").write.option(
+        "maxRecordsPerFile", 1
+    ).parquet(f"{tmp_path}/landing/first")
+    files = spark.createDataFrame([], schema).schema
+    for name, limit, batches in (("all", None, 1), ("some", 5, 2)):
+        job = CompletenessStream(spark, f"{tmp_path}/{name}")
+        job.run(f"{tmp_path}/landing/*", files, limit)
+        assert len(list((tmp_path / name / "updates").iterdir())) == batches
+        assert spark.read.parquet(job.updates_dir).select("release_id").distinct().count() == 9
+    spark.createDataFrame([(9, "a/patent.txt")], schema).coalesce(1).write.parquet(f"{tmp_path}/landing/second")
+    job = CompletenessStream(spark, f"{tmp_path}/all")
+    job.run(f"{tmp_path}/landing/*", files)
+    assert {p.name for p in (tmp_path / "all/updates").iterdir()} == {"batch_id=0", "batch_id=1"}
+
+
 @pytest.mark.parametrize("newest_first, drops", [(False, 2), (True, 3)])
 def test_enriched_view_stream(spark, newest_first, drops):
     """Rows in order or newest first, cut differently, with a restart."""

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over Parquet drops matching ``landing_dir`` (a folder or a glob), oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over Parquet drops matching ``landing_dir`` (a folder or a glob), oldest first.
+
+    A batch takes all files that wait, or at most ``files_per_batch``.  Each batch also goes over results stored before it,
+    so a limit makes the time to catch up grow with the square of the number of files.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def batch_path(root: str, batch_id: int) -> str:

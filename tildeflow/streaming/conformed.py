@@ -27,7 +27,7 @@ class ConformedProductStream:
     def checkpoint_dir(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def run(self, landing_dir: str, schema, files_per_batch: int = 1) -> None:
+    def run(self, landing_dir: str, schema, files_per_batch: int | None = None) -> None:
         stream = common.read_landing(self.spark, landing_dir, schema, files_per_batch)
         common.run_available(conform.products_from_entries(stream), self.checkpoint_dir, output_dir=self.output_dir)
 

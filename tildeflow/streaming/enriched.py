@@ -70,7 +70,7 @@ class EnrichedViewStream:
         kinds = [rows.filter(F.col("kind") == kind).select(*self.columns[kind]) for kind in CONFORM]
         storage.replace_snapshots(enrich.enrich(*kinds), self.view_dir, releases)
 
-    def run(self, landing: Mapping[str, str], files_per_batch: int = 1) -> None:
+    def run(self, landing: Mapping[str, str], files_per_batch: int | None = None) -> None:
         """Take every file of the three ``landing`` folders that was not taken before, then stop."""
         arriving = {
             kind: rows(common.read_landing(self.spark, landing[kind], self.schemas[kind], files_per_batch))

@@ -109,7 +109,7 @@ class RawLineStream:
         storage.replace_snapshots(lines, self.lines_dir, renewed, FILE)
         batch.unpersist()
 
-    def run(self, landing_dir: str, files_per_batch: int = 1) -> None:
+    def run(self, landing_dir: str, files_per_batch: int | None = None) -> None:
         """Ingest every drop available in ``landing_dir`` not ingested before, then stop."""
         stream = common.read_landing(self.spark, landing_dir, FILE_SCHEMA, files_per_batch)
         common.run_available(stream, self.checkpoint_dir, sink=self.process_batch)

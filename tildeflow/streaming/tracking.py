@@ -51,7 +51,7 @@ class CompletenessStream:
     def checkpoint_dir(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def run(self, landing_dir: str, schema, files_per_batch: int = 1) -> None:
+    def run(self, landing_dir: str, schema, files_per_batch: int | None = None) -> None:
         files = common.read_landing(self.spark, landing_dir, schema, files_per_batch)
         name = F.lower(base_name("file_path"))
         flags = (
@@ -143,7 +143,7 @@ class PatentListingStream:
         )
         storage.replace_snapshots(listings, self.listings_dir, registries, ["registry"])
 
-    def run(self, landing_dir: str, schema, releases: DataFrame, files_per_batch: int = 1) -> None:
+    def run(self, landing_dir: str, schema, releases: DataFrame, files_per_batch: int | None = None) -> None:
         """Take every drop not taken before, then stop.
 
         ``releases`` gives the registry of each release.  Rows of a release that is not in it wait in the stored
