@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tildeflow.llm import fingerprints, mixture, near_dedup, packing, quality, sharding, substring_dedup
-from tildeflow.llm import token_counts, token_shards, vector_search
+from tildeflow.llm import staging, token_counts, token_shards, vector_search
 from tildeflow.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, source string, running string, score string"
@@ -284,6 +284,24 @@ def test_token_shards_round_trip(spark, docs, empty, rows):
     assert token_shards.training_order(empty, VOCABULARY).count() == 0
 
 
+def test_token_ids_are_stored_and_sent_compressed(spark, monkeypatch):
+    """Before they are in shard files, ids of 300 different words take well under the 16 bits that each has there."""
+    draw = random.Random(3)
+    rows = [(" ".join(f"{draw.choice('abcdefghijklmnopqrst')}{draw.randint(1, 15)}" for _ in range(400)),) for _ in range(400)]
+    staged = []
+
+    def stage(df, purpose, *options):
+        staged.append(staging.stage(df, purpose, *options))
+        return staged[-1]
+
+    monkeypatch.setattr(token_shards, "stage", stage)
+    ordered = token_shards.training_order(spark.createDataFrame(rows, "text string").coalesce(1), VOCABULARY)
+    raw = 2048 * ordered.count()
+    assert sum(os.path.getsize(file.removeprefix("file://")) for file in staged[0].inputFiles()) < 0.6 * raw
+    sent = staged[0].select(F.length(token_shards.packed("ids")).alias("n")).agg(F.sum("n")).first()[0]
+    assert sent < 0.7 * raw
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, draw.normal(0, 0.2, 20).astype("f4").tolist()) for i in range(600)]

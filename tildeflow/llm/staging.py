@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,13 +15,20 @@ from tildeflow.session import new_work_dir
 HELD_ROWS = 4_000_000
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
+# Options for tables of long values: about 0.6 of the default's size, for some more CPU time.
+DENSE = {
+    "compression": "zstd", "parquet.compression.codec.zstd.level": "9", "parquet.page.size": str(8 << 20),
+    "parquet.enable.dictionary": "false",
+}
+
+
+def stage(df: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet under ``spark.checkpoint.dir``, with ``options`` of the writer, and read it back.
 
     The result has no lineage to the steps before it, so a lost executor costs a reread, not a recomputation.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,8 @@ without a global shuffle table, and the order can be computed again from the key
 Slots are cut into shards.  Each record has the same number of bytes, so slot ``s`` starts at byte
 ``(s % slots_per_shard) * record_size`` of shard ``s // slots_per_shard`` and reading can resume at any slot.  A record
 holds the number of tokens before its filling (16 bits, big-endian), the ids (16 bits each, little-endian) and a line feed.
+
+Shard files are not compressed, so the ids are until they are written: as a stored table and on their way to the shards.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from tildeflow.llm.staging import stage
+from tildeflow.llm.staging import DENSE, stage
 from tildeflow.llm.tokenizer import encoder
 from tildeflow.llm.words import mix, seed
 
@@ -79,6 +82,24 @@ def sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> Data
     return docs.select("text").mapInArrow(cut, "part int, number long, n_tokens int, ids binary")
 
 
+@F.pandas_udf(BinaryType())
+def packed(ids: pd.Series) -> pd.Series:
+    """Each value compressed by itself."""
+    codec = pa.Codec("zstd", 3)
+    return ids.map(lambda record: codec.compress(record, asbytes=True))
+
+
+def unpacked(ids: str, length: int) -> Column:
+    """Ids of ``length`` tokens as they were before ``packed``."""
+
+    @F.pandas_udf("binary")
+    def unpack(values: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd")
+        return values.map(lambda record: codec.decompress(record, 2 * length, asbytes=True))
+
+    return unpack(ids)
+
+
 def training_order(
     docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 50256, slots_per_shard: int = 16384, key: int = 0
 ) -> DataFrame:
@@ -87,7 +108,7 @@ def training_order(
     Null and empty texts give their end token alone.  Every token of every row is in exactly one sequence; slots
     run from 0 without gaps.  An empty table gives no rows.
     """
-    cut = stage(sequences(docs, tokenizer, length, end_id), "sequences")
+    cut = stage(sequences(docs, tokenizer, length, end_id), "sequences", DENSE)
     parts = cut.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     parts = stage(parts.select("part", before.alias("before")), "sequence-parts")
@@ -99,8 +120,8 @@ def training_order(
 
     placed = cut.join(parts, "part").withColumn("slot", slot(F.col("before") + F.col("number")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / slots_per_shard).cast("int"))
-    ordered = placed.select("slot", "shard", "n_tokens", "ids").repartitionByRange("shard")
-    return ordered.sortWithinPartitions("shard", "slot")
+    dealt = placed.select("slot", "shard", "n_tokens", packed("ids").alias("ids")).repartitionByRange("shard")
+    return dealt.withColumn("ids", unpacked("ids", length)).sortWithinPartitions("shard", "slot")
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
