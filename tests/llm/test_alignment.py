@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -61,5 +63,20 @@ def test_equals_brute_force(spark, monkeypatch, block_bytes):
     assert digests[1] == "" and digests[4] == hashlib.sha256(expected[4][-1].encode()).hexdigest()
 
 
+def test_memory_of_a_block(monkeypatch):
+    """Aligning a block of many texts takes little more memory than its links, not what all its tokens would take at once."""
+    monkeypatch.setattr(alignment, "TOGETHER_BYTES", 20_000)
+    texts = [f"{i} " + "The cat sat on the mat, and internationalisation went on. " * 20 for i in range(800)]
+    block = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    sides = alignment.sides(A, B)
+    alignment.align_block(block.slice(0, 1), *sides, True)
+    tracemalloc.start()
+    columns, _, times = alignment.align_block(block, *sides, True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(columns["links"]) == len(texts) and times.sum() == columns["n_links"].sum()
+    assert peak < 20 * sum(map(len, texts))
+
+
 def test_empty_table(spark):
     assert alignment.align(spark.createDataFrame([], "doc_id long, text string"), A, B).count() == 0

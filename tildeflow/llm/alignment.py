@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from tildeflow.llm.staging import stage
 from tildeflow.llm.tokenizer import spaced_encoder, token_bytes
 
-# Text that is aligned at once; bounds the memory of a task unless a single text is longer.
+# Text of a block, whose links are numbers only; and text that is aligned at once, which takes about 90 times its size.
+# Both bound the memory of a task unless a single text is longer.
 BLOCK_BYTES = 8_000_000
+TOGETHER_BYTES = 500_000
 PAIR_BITS = 32
 
 # A block has one row for each text, and one that holds its distinct pairs and how often each occurs in the block.
@@ -75,8 +77,8 @@ def overlaps(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return many, np.arange(many.sum()) + np.repeat(first - before, many)
 
 
-def align_texts(texts: list[str | None], a: Side, b: Side, digest: bool) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
-    """Columns of the texts' rows, and the distinct pairs of linked ids with their numbers of links."""
+def align_texts(texts: list[str | None], a: Side, b: Side, digest: bool) -> tuple[dict[str, Sequence], np.ndarray]:
+    """Columns of the texts' rows, and the pair of ids of each of their links."""
     found = []
     for text in texts:
         expected = f" {text}".encode() if text else b""
@@ -89,7 +91,6 @@ def align_texts(texts: list[str | None], a: Side, b: Side, digest: bool) -> tupl
 
     many, at = overlaps(spans_a, spans_b)
     keys = np.repeat(ids_a << PAIR_BITS, many) | ids_b[at]
-    pairs, links, times = np.unique(keys, return_inverse=True, return_counts=True)
     text_of_a = np.repeat(np.arange(len(texts)), n_a)
     n_links = np.bincount(text_of_a, weights=many, minlength=len(texts)).astype(np.int64)
 
@@ -108,16 +109,23 @@ def align_texts(texts: list[str | None], a: Side, b: Side, digest: bool) -> tupl
     for start, stop in zip(stops - n_a - n_b, stops):
         text = "".join(names[start:stop].tolist())[:-1]
         shown.append(hashlib.sha256(text.encode()).hexdigest() if digest and text else text)
-    offsets = np.concatenate([[0], np.cumsum(n_links)]).astype(np.int32)
-    links = pa.ListArray.from_arrays(offsets, links.astype(np.int32))
-    columns = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups": shown, "links": links}
-    return columns, pairs, times
+    return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups": shown}, keys
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts have about ``BLOCK_BYTES`` together."""
+def align_block(block: pa.RecordBatch, a: Side, b: Side, digest: bool) -> tuple[dict[str, Sequence], np.ndarray, np.ndarray]:
+    """Columns of the rows of a block, and its distinct pairs of linked ids with their numbers of links."""
+    parts = [align_texts(part.column(1).to_pylist(), a, b, digest) for part in _runs(block, TOGETHER_BYTES)]
+    columns = {name: np.concatenate([found[name] for found, _ in parts]) for name in ("n_a", "n_b", "n_groups", "n_links")}
+    columns["groups"] = [text for found, _ in parts for text in found["groups"]]
+    pairs, links, times = np.unique(np.concatenate([keys for _, keys in parts]), return_inverse=True, return_counts=True)
+    offsets = np.concatenate([[0], np.cumsum(columns["n_links"])]).astype(np.int32)
+    return columns | {"links": pa.ListArray.from_arrays(offsets, links.astype(np.int32))}, pairs, times
+
+
+def _runs(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts have about ``size`` bytes together."""
     sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    block = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
+    block = (np.cumsum(sizes) - sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
@@ -132,8 +140,8 @@ def aligned_blocks(docs: DataFrame, path_a: str, path_b: str, digest: bool) -> D
             ("groups", pa.string()), ("links", pa.list_(pa.int32())), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
         ])
         block = TaskContext.get().partitionId() << 32
-        for part in (part for batch in batches for part in _blocks(batch)):
-            columns, pairs, times = align_texts(part.column(1).to_pylist(), a, b, digest)
+        for part in (part for batch in batches for part in _runs(batch, BLOCK_BYTES)):
+            columns, pairs, times = align_block(part, a, b, digest)
             columns |= {"block": np.full(len(part), block), "doc_id": part.column(0)}
             absent = {name: pa.nulls(len(part), schema.field(name).type) for name in ("pairs", "times")}
             yield pa.RecordBatch.from_pydict({n: (columns | absent)[n] for n in schema.names}, schema)
