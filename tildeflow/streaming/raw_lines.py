@@ -109,8 +109,11 @@ class RawLineStream:
         storage.replace_snapshots(lines, self.lines_dir, renewed, FILE)
         batch.unpersist()
 
-    def run(self, landing_dir: str, files_per_batch: int | None = None) -> None:
-        """Ingest every drop available in ``landing_dir`` not ingested before, then stop."""
+    def run(self, landing_dir: str, files_per_batch: int | None = 1) -> None:
+        """Ingest every drop available in ``landing_dir`` not ingested before, then stop.
+
+        A batch is held with the bytes of its files and does not read lines stored before it, so it takes one drop file.
+        """
         stream = common.read_landing(self.spark, landing_dir, FILE_SCHEMA, files_per_batch)
         common.run_available(stream, self.checkpoint_dir, sink=self.process_batch)
 
