@@ -113,6 +113,43 @@ def test_large_group_of_near_copies(spark):
     assert got == dict(enumerate(label)) and 20 < len(set(label)) < 280
 
 
+def test_last_two_of_a_bucket_are_compared(spark):
+    """The pivot has nothing in common with the others and is left out; the two that remain are still linked."""
+    sets = [(0, list(range(100, 120))), (1, list(range(20))), (2, list(range(1, 20)))]
+    members = spark.createDataFrame(
+        [(7, i, len(s), [0] * 6) for i, s in sets], "key long, doc_id long, n_shingles long, bits array<long>"
+    )
+    labels = near_dedup._labels(members, spark.createDataFrame(sets, near_dedup.SET_SCHEMA), 85)
+    assert {r.doc_id: r.label for r in labels.collect()} == {0: 0, 1: 1, 2: 1}
+
+
+def test_copies_too_unlike_to_be_linked_make_few_pairs(spark, monkeypatch):
+    """400 copies of one text, each with five words of its own: all are about alike, but hardly any two are linked."""
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(400):
+        changed = set(draw.sample(range(200), 5))
+        texts.append(" ".join(f"own{i}x{at}" if at in changed else word for at, word in enumerate(base)))
+    compared = []
+    confirmed = near_dedup._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table, words=3, percent=85).collect()}
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(198)} for t in texts]
+    for a in range(400):
+        for b in range(a):
+            if 185 * len(sets[a] & sets[b]) >= 85 * (len(sets[a]) + len(sets[b])):
+                assert got[a] == got[b]
+    # All pairs would be 79,800.
+    assert sum(compared) < 79_800 / 4
+
+
 def test_sketch_bits_let_similar_sets_pass(spark):
     draw = np.random.default_rng(1)
     shared, own = (draw.integers(1, 1 << 62, (200, n), np.uint64) for n in (85, 30))

@@ -11,22 +11,21 @@ that agree on a band share a bucket.  Each bucket compares its members with one
 so a bucket of ``m`` near copies costs ``m`` comparisons, not ``m * m``.  Where that leaves a bucket in several
 components, its members' own shingles are counted: those that no other member of an unfinished bucket has can be in no
 intersection, which bounds the similarity of every pair.  Members that no partner could reach are finished; the one with
-the largest shared part is the next pivot.  What is left gets more and more pivots, until it is one component or all its
-members were pivots; only members of different components whose bounds and sketches allow a link are compared, so no
-link between components is missed.
+the largest shared part is the next pivot.  Buckets that are still in several components are finished by what sets
+their members apart from the pivot: two members can only be linked if they share enough of these differences, so those
+that share a rare one are compared (``_by_difference``), and no link between components is missed.
 Every link is confirmed on the full sets.  With 32 bands of 5 rows, a pair at similarity 0.85 shares no bucket
 with a probability of 1e-8 (0.8: 3e-6).
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tildeflow.llm.staging import held_ids, in_parts, stage
@@ -35,8 +34,6 @@ from tildeflow.operators.graph import components
 
 BANDS = 32
 ROWS = 5
-# By how much the pivots of an unfinished bucket grow with each attempt.
-MORE = 64
 # Bits of each coordinate that are kept to compare whole sketches, and the 64-bit numbers that hold one of them.
 KEPT_BITS = 2
 NUMBERS = -(-BANDS * ROWS // 64)
@@ -185,60 +182,114 @@ def _with_shared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return members.filter(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
 
 
+def _unfinished(members: DataFrame, labels: DataFrame, least: int) -> DataFrame:
+    """Members, with their labels and pivot, of the buckets that have ``least`` members or more in several components."""
+    known = stage(members.join(labels, "doc_id"), "near-members")
+    central = F.struct(F.col("n_shared") / F.col("n_shingles"), -F.col("doc_id"))
+    buckets = known.groupBy("key").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"),
+        F.max_by(F.struct("doc_id", "label", "n_shingles", "bits", "n_shared"), central).alias("pivot"),
+    )
+    buckets = buckets.filter((F.col("low") < F.col("high")) & (F.col("n") >= least)).select("key", "pivot")
+    return known.join(stage(buckets, "near-buckets"), "key")
+
+
+def _with_pivot(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (one, other) of a member and its bucket's pivot that may be linked."""
+    # The largest intersection that a pair can have.
+    both = F.least("n_shared", "pivot.n_shared")
+    pairs = members.filter(
+        (F.col("label") != F.col("pivot.label"))
+        & ((100 + percent) * both >= percent * (F.col("n_shingles") + F.col("pivot.n_shingles")))
+    ).filter(may_link("bits", "pivot.bits", percent))
+    return _pairs(pairs, F.struct("doc_id", "label"), F.struct("pivot.doc_id", "pivot.label"))
+
+
+def _pairs(rows: DataFrame, a: Column, b: Column) -> DataFrame:
+    return rows.select(F.least(a, b).alias("one"), F.greatest(a, b).alias("other")).distinct()
+
+
+def _by_difference(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (one, other) that hold, with the links known so far, every link within a bucket.
+
+    Let ``d(A)`` be the shingles that only one of ``A`` and the pivot ``P`` has.  ``A`` and ``B`` differ in
+    ``|d(A)| + |d(B)| - 2 |d(A) & d(B)|`` shingles, and are linked if that is at most ``q (|A| + |B|)``, where ``q`` is
+    ``(100 - percent) / (100 + percent)``.  So a linked pair shares at least half of ``excess(A) + excess(B)``
+    differences, where ``excess(A) = |d(A)| - q |A|``.  Members with an excess of at most ``q |P|`` are linked with the
+    pivot itself; any other link has a member beyond that, and a positive number of differences to share.  With the
+    differences of each member in order of their frequency, the rarest one that both share has at least that number
+    left in both.  Changes that copies do not share are rare, so few pairs of unlike copies are left.
+    """
+    met = members.select(
+        F.col("pivot.doc_id").alias("pivot"), F.col("pivot.label").alias("pivot_label"), "doc_id", "label"
+    ).distinct()
+    met = stage(met, "near-met")
+    pivots = held_ids(met.select(F.col("pivot").alias("doc_id")).distinct(), "near-pivots")
+    # Any one set of the pivot will do where its doc_id has several.
+    pivots = sets.join(pivots, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("pivot")).agg(
+        F.min("shingles").alias("reference")
+    )
+    scale = 100 + percent
+    apart = met.join(sets, "doc_id").join(pivots, "pivot").select(
+        "pivot", "pivot_label", "doc_id", "label", F.xxhash64("shingles").alias("set"), F.size("shingles").alias("size"),
+        ((100 - percent) * F.size("reference")).alias("reach"),
+        F.concat(F.array_except("shingles", "reference"), F.array_except("reference", "shingles")).alias("differences"),
+    )
+    # Excess and reach are multiplied by ``scale``, which keeps them whole numbers.
+    excess = scale * F.size("differences") - (100 - percent) * F.col("size")
+    apart = stage(apart.withColumn("excess", excess).drop("size"), "near-apart")
+    other_label = F.col("label") != F.col("pivot_label")
+    near = apart.filter(other_label & (F.col("excess") <= F.col("reach")))
+
+    ranked = apart.withColumn("difference", F.explode("differences")).drop("differences")
+    ranked = ranked.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("pivot", "difference"))).filter("n > 1")
+    order = Window.partitionBy("pivot", "doc_id", "set").orderBy(F.desc("n"), "difference")
+    ranked = ranked.withColumn("left", 2 * scale * F.row_number().over(order)).drop("n")
+    # No partner has an excess below the pivot's own, which is ``reach`` below zero.
+    ranked = stage(ranked.filter("left >= excess - reach"), "near-differences")
+    far = ranked.filter(other_label & (F.col("excess") > F.col("reach"))).alias("a")
+    partners = ranked.filter("left >= excess + reach").alias("b")
+    found = far.join(
+        partners,
+        (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.difference") == F.col("b.difference"))
+        & (F.col("a.label") != F.col("b.label"))
+        & (F.least("a.left", "b.left") >= F.col("a.excess") + F.col("b.excess")),
+    )
+    return _pairs(found, F.struct("a.doc_id", "a.label"), F.struct("b.doc_id", "b.label")).unionByName(
+        _pairs(near, F.struct("doc_id", "label"), F.struct(F.col("pivot").alias("doc_id"), F.col("pivot_label").alias("label")))
+    )
+
+
+def _merged(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``labels`` after the components of all pairs that are links became one."""
+    links = stage(_confirmed(stage(pairs, "near-pairs"), sets, percent), "near-links")
+    if links.isEmpty():
+        return labels
+    merged = components(links.select(F.col("one.label").alias("a"), F.col("other.label").alias("b")))
+    merged = stage(merged.select(F.col("node").alias("label"), F.col("label").alias("to")), "near-merged")
+    labels = labels.join(merged, "label", "left").select("doc_id", F.coalesce("to", "label").alias("label"))
+    return stage(labels, "near-labels")
+
+
 def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component label of each document that shares a bucket: (doc_id, label).
 
     ``members`` has key, doc_id, n_shingles and bits.  Buckets whose members all have one label, or have all met, are
-    finished and left out of later attempts.  The first two attempts have one pivot for each bucket, the others ``MORE``
-    times as many each time, until no bucket is left.
+    finished and left out of later steps.
     """
+    columns = ["key", "doc_id", "n_shingles", "bits", "n_shared"]
     labels = stage(members.select("doc_id", F.col("doc_id").alias("label")).distinct(), "near-labels")
-    members = members.withColumn("n_shared", F.col("n_shingles"))
-    compared = None
-    # Buckets of up to this size have had all their members compared.
-    finished = 0
-    for attempt in itertools.count():
-        pivots = MORE ** max(0, attempt - 1)
-        if attempt == 1:
-            members = _with_shared(members, sets, percent)
-        known = stage(members.join(labels, "doc_id"), "near-members")
-        central = F.struct(F.col("n_shared") / F.col("n_shingles"), -F.col("doc_id"))
-        buckets = known.groupBy("key").agg(
-            F.min("label").alias("low"), F.max("label").alias("high"),
-            F.max_by("doc_id", central).alias("first"), F.count(F.lit(1)).alias("n"),
-        )
-        buckets = stage(buckets.filter((F.col("low") < F.col("high")) & (F.col("n") > finished)).select("key", "first", "n"), "near-buckets")
-        largest = buckets.agg(F.max("n")).first()[0]
-        if largest is None:
-            return labels
-        members = known.join(buckets, "key").select("key", "doc_id", "n_shingles", "bits", "n_shared")
-        chosen = F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("n") / pivots)) == 0 if attempt > 1 else F.col("doc_id") == F.col("first")
-        member = F.struct("doc_id", "label")
-        picked = known.join(buckets, "key").filter(chosen).select(
-            "key", member.alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("bits").alias("pivot_bits"),
-            F.col("n_shared").alias("pivot_shared"),
-        )
-        # The largest intersection that a pair can have.
-        both = F.least("n_shared", "pivot_shared")
-        pairs = known.join(picked, "key").filter(
-            (F.col("label") != F.col("pivot.label")) & ((100 + percent) * both >= percent * (F.col("n_shingles") + F.col("pivot_size")))
-        ).filter(may_link("bits", "pivot_bits", percent))
-        pairs = pairs.select(F.least(member, "pivot").alias("one"), F.greatest(member, "pivot").alias("other")).distinct()
-        pairs = pairs.withColumn("pair", F.struct("one.doc_id", F.col("other.doc_id").alias("other_id")))
-        if compared is not None:
-            pairs = pairs.join(compared, "pair", "left_anti")
-        pairs = stage(pairs, "near-pairs")
-        links = stage(_confirmed(pairs, sets, percent), "near-links")
-        if not links.isEmpty():
-            merged = components(links.select(F.col("one.label").alias("a"), F.col("other.label").alias("b")))
-            merged = stage(merged.select(F.col("node").alias("label"), F.col("label").alias("to")), "near-merged")
-            labels = labels.join(merged, "label", "left").select("doc_id", F.coalesce("to", "label").alias("label"))
-            labels = stage(labels, "near-labels")
-        # One pivot meets the only other member of a bucket of two.
-        finished = max(2, pivots)
-        if largest <= finished:
-            return labels
-        compared = pairs.select("pair") if compared is None else compared.unionByName(pairs.select("pair"))
+    left = _unfinished(members.withColumn("n_shared", F.col("n_shingles")), labels, 2)
+    labels = _merged(labels, _with_pivot(left, percent), sets, percent)
+    # One pivot has met the only other member of a bucket of two.
+    left = _unfinished(left.select(columns), labels, 3)
+    if left.isEmpty():
+        return labels
+    # Members that are left out here may have been the pivot, so the last two of a bucket need not have met.
+    left = _unfinished(_with_shared(left.select(columns), sets, percent), labels, 2)
+    labels = _merged(labels, _with_pivot(left, percent), sets, percent)
+    left = _unfinished(left.select(columns), labels, 3)
+    return labels if left.isEmpty() else _merged(labels, _by_difference(left, sets, percent), sets, percent)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
